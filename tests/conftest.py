@@ -59,8 +59,8 @@ def assert_same_rows(spark_df, duck_df, digits: int = 6):
     def norm(df):
         df = df.copy()
         for c in df.columns:
-            if df[c].dtype.kind == "f":
-                df[c] = df[c].round(digits)
+            if df[c].dtype.kind in "fiu":
+                df[c] = df[c].astype("float64").round(digits)
             elif df[c].dtype.kind == "M" and getattr(df[c].dt, "tz", None) is not None:
                 df[c] = df[c].dt.tz_localize(None)
             df[c] = df[c].astype(str)

@@ -50,3 +50,85 @@ def filter_portfolio(spark: SparkSession, data_dir: str, start: str | None = Non
                      end: str | None = None, bands=None) -> DataFrame:
     kwargs = {} if bands is None else {"bands": bands}
     return decisions.filter_portfolio(scores(spark, data_dir), start, end, **kwargs)
+
+
+# ---------------------------------------------------------------- evaluation
+
+from txnscore.operators import evaluation, portfolio, runs as run_ops
+
+
+def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.classification_metrics(scores(spark, data_dir))
+
+
+def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.roc_auc(scores(spark, data_dir))
+
+
+def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.confusion_matrix(scores(spark, data_dir))
+
+
+def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.roc_curve(scores(spark, data_dir))
+
+
+def threshold_sweep(spark: SparkSession, data_dir: str, steps: int = 50) -> DataFrame:
+    return evaluation.threshold_sweep(scores(spark, data_dir), steps)
+
+
+def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.classification_report(scores(spark, data_dir))
+
+
+def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.class_balance(scores(spark, data_dir))
+
+
+def balanced_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.balanced_weights(scores(spark, data_dir))
+
+
+def stratified_split(spark: SparkSession, data_dir: str, run_id: str | None = None,
+                     seed: int = 42) -> DataFrame:
+    return evaluation.stratified_split(evaluation.run_labels(scores(spark, data_dir), run_id), seed)
+
+
+# ---------------------------------------------------------------- portfolio and runs
+
+def portfolio_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    return portfolio.portfolio_impact(scores(spark, data_dir))
+
+
+def cumulative_impact(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
+    return portfolio.cumulative_impact(scores(spark, data_dir), days)
+
+
+def portfolio_roi(spark: SparkSession, data_dir: str) -> DataFrame:
+    return portfolio.portfolio_roi(read_table(spark, data_dir, "roi_scenarios"))
+
+
+def current_risk_scores(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Upsert the live scores into the current-score table at ``table`` (a new table
+    under the output folder when not given) and return the written table."""
+    from txnscore.sources.sinks import write_table
+    import os
+    new = scores(spark, data_dir)
+    target = table or output_dir(spark, "current_risk_scores")
+    existing = None
+    if table and os.path.exists(os.path.join(table, "_SUCCESS")):
+        existing = spark.read.parquet(table)
+    merged = (portfolio.current_risk_scores(new) if existing is None
+              else portfolio.upsert_current_scores(existing, new))
+    # write next to the target and read back, so the input is never overwritten in place
+    version = output_dir(spark, "current_risk_scores_versions") if existing is not None else target
+    write_table(merged, version)
+    return spark.read.parquet(version)
+
+
+def latest_model_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    return run_ops.latest_model_run(read_table(spark, data_dir, "experiment_runs"))
+
+
+def run_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return run_ops.run_leaderboard(read_table(spark, data_dir, "experiment_runs"))
