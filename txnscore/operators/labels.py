@@ -108,7 +108,8 @@ def kmeans_clusters(df: DataFrame, cols: Sequence[str], k: int = 3, seed: int =
     complete = F.lit(True)
     for c in zcols:
         complete = complete & F.col(c).isNotNull()
-    points = z.where(complete).persist()
+    from txnscore.operators.training import sized
+    points = sized(z.where(complete)).persist()
     left_out = z.where(~complete).select("customer_id")
     vec = VectorAssembler(inputCols=zcols, outputCol="_features").transform(points)
 
