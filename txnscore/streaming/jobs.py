@@ -93,7 +93,10 @@ def _daily_partials(clean: DataFrame, lateness_days: int) -> DataFrame:
 
 
 def _daily_from_partials(partials: DataFrame) -> DataFrame:
-    return partials.groupBy("date").agg(
+    # a (date, customer) pair can appear in several batches: combine it first
+    per_customer = partials.groupBy("date", "customer_id").agg(
+        F.sum("n").alias("n"), F.sum("vol").alias("vol"), F.sum("n_late").alias("n_late"))
+    return per_customer.groupBy("date").agg(
         F.sum("n").cast("long").alias("transactions"),
         F.coalesce(F.sum("vol"), F.lit(0.0)).alias("volume"),
         F.count_if(F.col("n") > 0).cast("long").alias("customers"),
