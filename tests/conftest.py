@@ -48,25 +48,36 @@ def duck(data_dir: str):
     return con
 
 
-def assert_same_rows(spark_df, duck_df, digits: int = 6):
-    """Order-insensitive equality of a Spark result and a DuckDB result."""
+def assert_same_rows(spark_df, duck_df, rtol: float = 1e-9, atol: float = 1e-9):
+    """Order-insensitive equality of a Spark result and a pandas/DuckDB result; numbers
+    are compared with a tolerance, everything else exactly."""
+    import numpy as np
     import pandas as pd
     a = spark_df.toPandas()
     cols = list(a.columns)
     assert sorted(cols) == sorted(duck_df.columns), (cols, list(duck_df.columns))
     b = duck_df[cols]
+    num = [c for c in cols if a[c].dtype.kind in "fiub" and b[c].dtype.kind in "fiub"]
 
-    def norm(df):
+    def prep(df):
         df = df.copy()
-        for c in df.columns:
-            if df[c].dtype.kind in "fiu":
-                df[c] = df[c].astype("float64").round(digits)
+        for c in cols:
+            if c in num:
+                df[c] = df[c].astype("float64")
             elif df[c].dtype.kind == "M" and getattr(df[c].dt, "tz", None) is not None:
                 df[c] = df[c].dt.tz_localize(None)
-            df[c] = df[c].astype(str)
-        return df.sort_values(cols).reset_index(drop=True)
-
-    na, nb = norm(a), norm(b)
-    assert len(na) == len(nb)
-    bad = (na != nb).any(axis=1)
+        key = pd.DataFrame({c: (df[c].round(4).astype(str) if c in num else df[c].astype(str)) for c in cols})
+        order = key.sort_values(cols).index
+        return df.loc[order].reset_index(drop=True)
+
+    na, nb = prep(a), prep(b)
+    assert len(na) == len(nb), (len(na), len(nb))
+    bad = np.zeros(len(na), dtype=bool)
+    for c in cols:
+        if c in num:
+            x, y = na[c].to_numpy(), nb[c].to_numpy()
+            same = np.isclose(x, y, rtol=rtol, atol=atol) | (np.isnan(x) & np.isnan(y))
+        else:
+            same = (na[c].astype(str) == nb[c].astype(str)).to_numpy()
+        bad |= ~same
     assert not bad.any(), pd.concat([na[bad].head(5), nb[bad].head(5)]).to_string()

@@ -20,7 +20,8 @@ PLAIN_UTC = r"^(\d{4}-\d{2}-\d{2}) (\d{2}:\d{2}:\d{2})$"
 # followed by digits. Leading zeros are allowed.
 DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 
-_EDGE_SPACE = r"^\s+|\s+$"
+_WHITE_SPACE = " \t\n\r\f\v"
+_EPOCH = "1970-01-01 00:00:00"
 
 
 def col_of(c: str | Column) -> Column:
@@ -36,26 +37,21 @@ def nan_to_null(c: str | Column) -> Column:
 def parse_event_time(c: str | Column) -> Column:
     """Parse event-time text to a zone-less UTC ``timestamp_ntz``.
 
-    The local wall-clock part is read with ``try_cast`` (impossible dates give null) and
-    the zone offset is subtracted in minutes, so the result does not depend on the
-    session time zone. ``2018-11-15T05:18:49+03:00`` gives ``2018-11-15 02:18:49``.
+    A zoned ISO text is validated by pattern and read as an instant (its own offset
+    applies, impossible dates give null); the instant becomes UTC wall-clock time through
+    its epoch microseconds, so the result does not depend on the session time zone.
+    ``2018-11-15T05:18:49+03:00`` gives ``2018-11-15 02:18:49``. Zone-less text is UTC.
     """
     s = col_of(c)
-    zoned_local = F.concat(F.regexp_extract(s, ISO_ZONED, 1), F.lit(" "),
-                           F.regexp_extract(s, ISO_ZONED, 2))
-    zone = F.regexp_extract(s, ISO_ZONED, 4)
-    offset_minutes = F.when(zone == "Z", F.lit(0)).otherwise(
-        F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-        * (F.substring(zone, 2, 2).cast("int") * 60 + F.substring(zone, 5, 2).cast("int")))
-    zoned = F.timestamp_add("MINUTE", -offset_minutes,
-                            zoned_local.try_cast("timestamp_ntz"))
-    plain = s.try_cast("timestamp_ntz")
+    instant = s.try_cast("timestamp")
+    zoned = F.timestamp_add("MICROSECOND", F.unix_micros(instant),
+                            F.lit(_EPOCH).cast("timestamp_ntz"))
     return (F.when(s.rlike(ISO_ZONED), zoned)
-            .when(s.rlike(PLAIN_UTC), plain)
+            .when(s.rlike(PLAIN_UTC), s.try_cast("timestamp_ntz"))
             .cast("timestamp_ntz"))
 
 
 def parse_amount(c: str | Column) -> Column:
     """Parse signed amount text to a double; text that is not a plain decimal is null."""
-    trimmed = F.regexp_replace(col_of(c), _EDGE_SPACE, "")
+    trimmed = F.btrim(col_of(c), F.lit(_WHITE_SPACE))
     return F.when(trimmed.rlike(DECIMAL_TEXT), trimmed.try_cast("double")).cast("double")

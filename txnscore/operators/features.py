@@ -201,15 +201,22 @@ def unfilled_features(clean: DataFrame, snapshot: str = DEFAULT_SNAPSHOT) -> Dat
     return base.join(gaps, KEY, "left").select(KEY, *FEATURE_COLUMNS)
 
 
-def customer_features(clean: DataFrame, snapshot: str = DEFAULT_SNAPSHOT) -> DataFrame:
+def customer_features(clean: DataFrame, snapshot: str = DEFAULT_SNAPSHOT,
+                      materialize=None) -> DataFrame:
     """The 27 model features per customer, in training order. Amount statistics are
-    median-filled; temporal and gap nulls are kept."""
+    median-filled; temporal and gap nulls are kept.
+
+    The unfilled table feeds both the medians and the fill; pass ``materialize`` (for
+    example a checkpoint) to compute it once.
+    """
     raw = unfilled_features(clean, snapshot)
+    if materialize is not None:
+        raw = materialize(raw)
     return fill_amount_medians(raw, amount_medians(raw))
 
 
 def features_for_customers(clean: DataFrame, requested: DataFrame,
-                           snapshot: str = DEFAULT_SNAPSHOT) -> tuple[DataFrame, DataFrame]:
+                           snapshot: str = DEFAULT_SNAPSHOT, materialize=None) -> tuple[DataFrame, DataFrame]:
     """Features only for the requested ids, and the requested ids without transactions.
 
     Transactions are semi-joined to the request list before aggregating, so only
@@ -218,7 +225,10 @@ def features_for_customers(clean: DataFrame, requested: DataFrame,
     ids = requested.select(KEY).where(F.col(KEY).isNotNull()).distinct()
     mine = clean.join(ids, KEY, "left_semi")
     medians = amount_medians(clean.groupBy(KEY).agg(*_amount_aggs()))
-    features = fill_amount_medians(unfilled_features(mine, snapshot), medians)
+    raw = unfilled_features(mine, snapshot)
+    if materialize is not None:
+        medians, raw = materialize(medians), materialize(raw)
+    features = fill_amount_medians(raw, medians)
     unmatched = ids.join(clean.select(KEY), KEY, "left_anti")
     return features, unmatched
 

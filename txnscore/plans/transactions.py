@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from txnscore.operators import cleaning, decisions, features
 from txnscore.operators.features import DEFAULT_SNAPSHOT
-from txnscore.session import output_dir
+from txnscore.session import checkpointed, output_dir
 from txnscore.sources import read_table, write_table
 
 
@@ -68,7 +68,7 @@ def diversity_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_features(spark: SparkSession, data_dir: str, snapshot: str = DEFAULT_SNAPSHOT,
                       write: bool = True) -> DataFrame:
     """The 27 features per customer, written as a table keyed by customer_id."""
-    df = features.customer_features(clean(spark, data_dir), snapshot)
+    df = features.customer_features(clean(spark, data_dir), snapshot, materialize=checkpointed)
     if not write:
         return df
     path = write_table(df, output_dir(spark, "customer_features"))
@@ -94,7 +94,7 @@ def features_for_customers(spark: SparkSession, data_dir: str,
     """Features for the live scoring list; listed ids without transactions are written
     to an ``unmatched`` side output."""
     feats, unmatched = features.features_for_customers(
-        clean(spark, data_dir), live_customer_ids(spark, data_dir), snapshot)
+        clean(spark, data_dir), live_customer_ids(spark, data_dir), snapshot, materialize=checkpointed)
     write_table(unmatched, output_dir(spark, "features_for_customers_unmatched"))
     return feats
 

@@ -75,3 +75,13 @@ def output_dir(spark: SparkSession, *parts: str, fresh: bool = True) -> str:
     if fresh:
         path = os.path.join(path, uuid.uuid4().hex[:12])
     return path
+
+
+def checkpointed(df):
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Used where a derived table feeds several branches of a plan (so it is computed
+    once) and where losing an executor should not recompute a long lineage.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
