@@ -85,3 +85,26 @@ def checkpointed(df):
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``txnscore`` importable in Python workers (as ``--py-files`` would).
+
+    Needed by jobs that run Python inside tasks (``mapInPandas``); done once per
+    context. The archive is built on the driver and distributed by Spark.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    if getattr(sc, "_txnscore_shipped", False):
+        return
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="txnscore-pkg-"), "txnscore.zip")
+    with zipfile.ZipFile(archive, "w") as z:
+        for folder, _, files in os.walk(pkg):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    z.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    sc.addPyFile(archive)
+    sc._txnscore_shipped = True
