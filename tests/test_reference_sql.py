@@ -5,8 +5,8 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same_rows, duck
-from txnscore.operators import decisions_sql, evaluation_sql, profiling_sql
-from txnscore.plans import profiling, scores
+from txnscore.operators import decisions_sql, evaluation_sql, profiling_sql, reports_sql
+from txnscore.plans import explanations, profiling, scores, transactions
 
 CASES = [
     (scores.credit_scores, decisions_sql.CREDIT_SCORES_SQL),
@@ -26,6 +26,26 @@ CASES = [
     (profiling.fraud_by_amount_quintile, profiling_sql.FRAUD_BY_AMOUNT_QUINTILE_SQL),
     (profiling.missing_values, profiling_sql.MISSING_VALUES_SQL),
     (profiling.top_customers, profiling_sql.TOP_CUSTOMERS_SQL),
+    (profiling.duplicate_audit, profiling_sql.DUPLICATE_AUDIT_SQL),
+    (profiling.category_frequencies, profiling_sql.CATEGORY_FREQUENCIES_SQL),
+    (profiling.top_categories, profiling_sql.TOP_CATEGORIES_SQL),
+    (profiling.zscore_outliers, profiling_sql.ZSCORE_OUTLIERS_SQL),
+    (profiling.placeholder_scan, profiling_sql.PLACEHOLDER_SCAN_SQL),
+    (profiling.time_coverage, profiling_sql.TIME_COVERAGE_SQL),
+    (profiling.monthly_activity, profiling_sql.MONTHLY_ACTIVITY_SQL),
+    (profiling.fraud_by_category, profiling_sql.FRAUD_BY_CATEGORY_SQL),
+    (profiling.box_statistics, profiling_sql.BOX_STATISTICS_SQL),
+    (profiling.histograms, profiling_sql.HISTOGRAMS_SQL),
+    (transactions.customer_stats, reports_sql.CUSTOMER_STATS_SQL),
+    (transactions.category_preference, reports_sql.CATEGORY_PREFERENCE_SQL),
+    (transactions.diversity_features, reports_sql.DIVERSITY_FEATURES_SQL),
+    (transactions.rfm_net, reports_sql.RFM_NET_SQL),
+    (explanations.shap_importance, reports_sql.SHAP_IMPORTANCE_SQL),
+    (explanations.shap_waterfall, reports_sql.SHAP_WATERFALL_SQL),
+    (explanations.reason_codes, reports_sql.REASON_CODES_SQL),
+    (scores.latest_model_run, reports_sql.LATEST_MODEL_RUN_SQL),
+    (scores.cumulative_impact, reports_sql.CUMULATIVE_IMPACT_SQL),
+    (scores.current_risk_scores, reports_sql.CURRENT_RISK_SCORES_SQL),
 ]
 
 
