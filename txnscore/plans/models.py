@@ -303,3 +303,45 @@ def background_sample(spark: SparkSession, data_dir: str, n: int = 100, seed: in
     feats = features.customer_features(clean(spark, data_dir), snapshot)
     h = F.xxhash64(F.lit(seed), F.col("customer_id"))
     return feats.withColumn("_h", h).orderBy("_h", "customer_id").limit(n).drop("_h")
+
+
+# ---------------------------------------------------------------- Shapley attributions
+
+def _tree_model(spark: SparkSession, data_dir: str):
+    """The winner if it is a single tree or a forest, else the better of the two."""
+    _, meta = winner(spark, data_dir)
+    base = model_dir(spark, data_dir)
+    if meta["model_name"] in ("decision_tree", "random_forest"):
+        name = meta["model_name"]
+    else:
+        board = spark.read.parquet(os.path.join(base, "leaderboard"))
+        best = (board.where(F.col("model_name").isin("decision_tree", "random_forest")
+                            & F.col("val_roc_auc").isNotNull())
+                .orderBy(F.col("val_roc_auc").desc(), F.col("model_name")).first())
+        name = best["model_name"]
+    path = os.path.join(base, name)
+    return name, PipelineModel.load(path), path, meta["feature_list"]
+
+
+def shap_tree(spark: SparkSession, data_dir: str, snapshot: str = DEFAULT_SNAPSHOT) -> DataFrame:
+    """Exact tree attributions of every customer's probability (tree or forest model)."""
+    from txnscore.operators.treeshap import tree_attributions
+    name, model, path, feature_list = _tree_model(spark, data_dir)
+    feats = features.customer_features(clean(spark, data_dir), snapshot)
+    attr = tree_attributions(model, path, feats, feature_list)
+    out = write_table(attr.select(F.lit(name).alias("model_name"), "*"), output_dir(spark, "shap_tree"))
+    return spark.read.parquet(out)
+
+
+def shap_kernel(spark: SparkSession, data_dir: str, n_coalitions: int = 64, seed: int = 42,
+                snapshot: str = DEFAULT_SNAPSHOT) -> DataFrame:
+    """Model-agnostic attributions of the winner's probability for every customer, with
+    absent features drawn from the background sample."""
+    from txnscore.operators.kernelshap import kernel_attributions
+    model, meta = winner(spark, data_dir, snapshot)
+    feats = features.customer_features(clean(spark, data_dir), snapshot)
+    bg = background_sample(spark, data_dir, seed=seed, snapshot=snapshot)
+    attr = kernel_attributions(model, feats, bg, meta["feature_list"], n_coalitions, seed)
+    out = write_table(attr.select(F.lit(meta["model_name"]).alias("model_name"), "*"),
+                      output_dir(spark, "shap_kernel"))
+    return spark.read.parquet(out)
