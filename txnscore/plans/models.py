@@ -31,7 +31,15 @@ EXPERIMENT = "credit-scoring"
 
 
 def _key(data_dir: str, *params) -> str:
-    return hashlib.sha1("|".join([os.path.abspath(data_dir), *map(str, params)]).encode()).hexdigest()[:16]
+    """Identity of the input tables and parameters: path, size and modification time of
+    the tables the models are built from."""
+    parts = [os.path.abspath(data_dir)]
+    for name in ("transactions", "risk_scores"):
+        path = os.path.join(data_dir, f"{name}.parquet")
+        if os.path.exists(path):
+            st = os.stat(path)
+            parts.append(f"{name}:{st.st_size}:{int(st.st_mtime)}")
+    return hashlib.sha1("|".join([*parts, *map(str, params)]).encode()).hexdigest()[:16]
 
 
 def _done(path: str) -> bool:

@@ -55,7 +55,10 @@ def shared_dir(spark: SparkSession) -> str:
     if not base:
         if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        base = tempfile.mkdtemp(prefix="txnscore-")
+        # a local session keeps one folder per user, so derived tables and published
+        # models are found again by later local sessions on the same machine
+        base = os.path.join(tempfile.gettempdir(), f"txnscore-local-{os.getuid()}")
+        os.makedirs(base, exist_ok=True)
         spark.conf.set(_LOCAL_DIR_CONF, base)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(os.path.join(base, "rdd-checkpoints"))
