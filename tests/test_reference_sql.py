@@ -46,6 +46,11 @@ CASES = [
     (scores.latest_model_run, reports_sql.LATEST_MODEL_RUN_SQL),
     (scores.cumulative_impact, reports_sql.CUMULATIVE_IMPACT_SQL),
     (scores.current_risk_scores, reports_sql.CURRENT_RISK_SCORES_SQL),
+    (scores.audit_decisions, reports_sql.AUDIT_DECISIONS_SQL),
+    (profiling.correlation_matrix, profiling_sql.CORRELATION_MATRIX_SQL),
+    (profiling.iqr_outliers_by_class, profiling_sql.IQR_OUTLIERS_BY_CLASS_SQL),
+    (profiling.skew_classes, profiling_sql.SKEW_CLASSES_SQL),
+    (explanations.shap_distribution, reports_sql.SHAP_DISTRIBUTION_SQL),
 ]
 
 

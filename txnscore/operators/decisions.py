@@ -139,8 +139,9 @@ def driver_flags(rfm_table: DataFrame) -> DataFrame:
 
 
 def audit_decisions(scores: DataFrame) -> DataFrame:
-    """Violations of the response rules per rule, over decisions for every score row."""
-    d = decide(distinct_scores(scores), income="monthly_income", keep=[])
+    """Violations of the response rules per rule, over decisions for every score row
+    (all splits, re-sent copies included: the audit checks what was emitted)."""
+    d = decide(scores, income="monthly_income", keep=[])
     rules = [
         ("probability_range", "risk_probability", lambda c: (c < 0) | (c > 1)),
         ("confidence_range", "confidence_score", lambda c: (c < 0) | (c > 1)),

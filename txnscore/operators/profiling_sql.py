@@ -213,3 +213,57 @@ SELECT st.series, CAST(k.bin AS INT) AS bin, mn + k.bin * w AS lower, mn + k.bin
   CAST(coalesce(c.n, 0) AS BIGINT) AS count, mean, median
 FROM st CROSS JOIN (SELECT range AS bin FROM range(50)) k LEFT JOIN c ON c.series = st.series AND c.bin = k.bin
 """
+
+CORRELATION_MATRIX_SQL = "WITH " + CLEAN_CTE + r"""
+, t AS (SELECT CASE WHEN isnan(amount) THEN NULL ELSE amount END AS amount, value,
+               CAST(pricing_strategy AS DOUBLE) AS pricing_strategy, CAST(country_code AS DOUBLE) AS country_code,
+               CAST(fraud_result AS DOUBLE) AS fraud_result FROM typed),
+l AS (SELECT unnest(['amount', 'value', 'pricing_strategy', 'country_code', 'fraud_result']) AS c,
+             unnest([amount, value, pricing_strategy, country_code, fraud_result]) AS x,
+             row_number() OVER () AS rid FROM t),
+keep AS (SELECT c FROM l WHERE x IS NOT NULL GROUP BY c HAVING stddev_pop(x) > 0),
+p AS (
+  SELECT a.c AS col_a, b.c AS col_b, count(*) AS n, regr_sxy(a.x, b.x) AS sxy, regr_sxx(a.x, b.x) AS sxx,
+         regr_syy(a.x, b.x) AS syy
+  FROM l a JOIN l b ON a.rid = b.rid
+  WHERE a.x IS NOT NULL AND b.x IS NOT NULL AND a.c IN (SELECT c FROM keep) AND b.c IN (SELECT c FROM keep)
+  GROUP BY 1, 2
+)
+SELECT col_a, col_b,
+  CASE WHEN col_a = col_b THEN 1.0 WHEN n >= 2 AND sxx * syy > 0 THEN sxy / sqrt(sxx * syy) END AS r,
+  CAST(n AS BIGINT) AS pairs
+FROM p
+"""
+
+IQR_OUTLIERS_BY_CLASS_SQL = "WITH " + CLEAN_CTE + r"""
+, l AS (
+  SELECT 'amount' AS column_name, amount AS x, fraud_result FROM typed UNION ALL
+  SELECT 'value', value, fraud_result FROM typed
+), v AS (SELECT * FROM l WHERE x IS NOT NULL AND fraud_result IS NOT NULL),
+f AS (
+  SELECT column_name, fraud_result,
+    quantile_cont(x, 0.25) - 1.5 * (quantile_cont(x, 0.75) - quantile_cont(x, 0.25)) AS lo,
+    quantile_cont(x, 0.75) + 1.5 * (quantile_cont(x, 0.75) - quantile_cont(x, 0.25)) AS hi
+  FROM v GROUP BY 1, 2
+)
+SELECT v.column_name, CAST(v.fraud_result AS INT) AS fraud_result, lo AS lower_fence, hi AS upper_fence,
+  CAST(count_if(x < lo OR x > hi) AS BIGINT) AS outliers, 100.0 * count_if(x < lo OR x > hi) / count(*) AS pct
+FROM v JOIN f USING (column_name, fraud_result) GROUP BY v.column_name, v.fraud_result, lo, hi
+"""
+
+SKEW_CLASSES_SQL = "WITH " + CLEAN_CTE + r"""
+, l AS (
+  SELECT 'amount' AS column_name, amount AS x FROM typed UNION ALL
+  SELECT 'value', value FROM typed UNION ALL
+  SELECT 'pricing_strategy', pricing_strategy FROM typed UNION ALL
+  SELECT 'country_code', country_code FROM typed UNION ALL
+  SELECT 'fraud_result', fraud_result FROM typed
+), s AS (
+  SELECT column_name, CASE WHEN count(x) >= 3 AND stddev_pop(x) > 0 THEN skewness(x) END AS skewness
+  FROM l WHERE x IS NOT NULL GROUP BY 1
+)
+SELECT column_name, skewness,
+  CASE WHEN skewness IS NULL THEN NULL WHEN abs(skewness) > 1 THEN 'highly skewed'
+       WHEN abs(skewness) > 0.5 THEN 'moderately skewed' ELSE 'approximately symmetric' END AS skew_class
+FROM s
+"""

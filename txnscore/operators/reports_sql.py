@@ -109,3 +109,49 @@ SELECT customer_id, r.score_id AS score_id, r.run_id AS run_id, r.scored_at AS s
   r.p AS risk_probability, r.inc AS monthly_income
 FROM b
 """
+
+SHAP_DISTRIBUTION_SQL = r"""
+WITH a AS (SELECT DISTINCT ON (run_id, customer_id, feature) * FROM feature_attributions),
+m AS (SELECT run_id, feature, quantile_cont(feature_value, 0.5) AS med FROM a GROUP BY 1, 2),
+b AS (
+  SELECT a.*, CASE WHEN feature_value IS NULL THEN 'missing' WHEN feature_value <= med THEN 'low' ELSE 'high' END AS bucket
+  FROM a JOIN m USING (run_id, feature)
+)
+SELECT run_id, feature, bucket, CAST(count(*) AS BIGINT) AS customers, min(shap_value) AS min,
+  quantile_cont(shap_value, 0.25) AS q25, quantile_cont(shap_value, 0.5) AS median,
+  quantile_cont(shap_value, 0.75) AS q75, max(shap_value) AS max
+FROM b GROUP BY 1, 2, 3
+"""
+
+AUDIT_DECISIONS_SQL = r"""
+WITH s AS (
+  SELECT CASE WHEN isnan(risk_probability) THEN NULL ELSE risk_probability END AS p,
+    CASE WHEN monthly_income <> 0 THEN monthly_income END AS inc FROM risk_scores
+), t AS (
+  SELECT p, CASE WHEN p IS NULL THEN NULL WHEN inc IS NOT NULL THEN least(2000 * (1 - p), 6 * inc)
+                 ELSE 2000 * (1 - p) END AS a,
+    CASE WHEN p IS NOT NULL THEN least(greatest(floor(24 * (1 - p)), 6), 60) END AS m,
+    CASE WHEN p < 0.2 THEN 8.0 WHEN p < 0.5 THEN 12.0 WHEN p IS NOT NULL THEN 18.0 END AS rate
+  FROM s
+), d AS (
+  SELECT p, round(1 - p, 4) AS conf,
+    CASE WHEN p IS NOT NULL THEN round_even(least(greatest(600 + 20 / ln(2) * ln((1 - least(greatest(p, 1e-10), 1 - 1e-10))
+         / least(greatest(p, 1e-10), 1 - 1e-10) / 50), 300), 850), 0) END AS score,
+    round(a, 2) AS amount, round(a * (rate / 1200) * pow(1 + rate / 1200, m) / (pow(1 + rate / 1200, m) - 1), 2) AS pay,
+    rate,
+    CASE WHEN p < 0.2 THEN 'LOW RISK' WHEN p < 0.4 THEN 'MEDIUM-LOW RISK' WHEN p < 0.6 THEN 'MEDIUM RISK'
+         WHEN p < 0.8 THEN 'MEDIUM-HIGH RISK' WHEN p IS NOT NULL THEN 'HIGH RISK' END AS cat,
+    CASE WHEN p < 0.5 THEN 'APPROVE' WHEN p IS NOT NULL THEN 'REVIEW' END AS dec
+  FROM t
+)
+SELECT * FROM (VALUES
+  ('probability_range', (SELECT count(p) FROM d), (SELECT count_if(p < 0 OR p > 1) FROM d)),
+  ('confidence_range', (SELECT count(conf) FROM d), (SELECT count_if(conf < 0 OR conf > 1) FROM d)),
+  ('score_range', (SELECT count(score) FROM d), (SELECT count_if(score < 300 OR score > 850) FROM d)),
+  ('amount_nonnegative', (SELECT count(amount) FROM d), (SELECT count_if(amount < 0) FROM d)),
+  ('payment_nonnegative', (SELECT count(pay) FROM d), (SELECT count_if(pay < 0) FROM d)),
+  ('rate_range', (SELECT count(rate) FROM d), (SELECT count_if(rate < 0 OR rate > 100) FROM d)),
+  ('category_known', (SELECT count(cat) FROM d), 0),
+  ('decision_known', (SELECT count(dec) FROM d), 0)
+) t(rule, rows_checked, violations)
+"""
