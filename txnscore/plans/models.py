@@ -86,18 +86,43 @@ def _now():
 
 # ---------------------------------------------------------------- one family
 
+def _family_dir(spark: SparkSession, data_dir: str, family: str, n_iter: int, seed: int,
+                snapshot: str) -> str:
+    return os.path.join(store_dir(spark, data_dir, snapshot, "min_rank_sum"), "families",
+                        f"{family}-n{n_iter}-s{seed}")
+
+
 def tune_family(spark: SparkSession, data: DataFrame, family: str, n_iter: int = 10,
-                seed: int = 42) -> tuple[training.SearchResult, dict, DataFrame]:
-    """Search one family on the train split; validation metrics and test predictions."""
-    started = _now()
-    train = data.where(F.col("split") == "train")
-    result = training.random_search(train, family, n_iter=n_iter, seed=seed)
-    val = training.scored(result.model, data.where(F.col("split") == "validation"))
-    metrics = training.split_metrics(val)
-    metrics["cv_roc_auc"] = result.best_cv_auc
+                seed: int = 42, cache: str | None = None) -> tuple[training.SearchResult, dict, DataFrame]:
+    """Search one family on the train split; validation metrics and test predictions.
+
+    With ``cache`` the tuned model and its search record are stored there and reused by
+    later jobs on the same data and parameters.
+    """
+    if cache and _done(os.path.join(cache, "record")):
+        rec = json.loads(spark.read.text(os.path.join(cache, "record")).first()[0])
+        result = training.SearchResult(family, rec["settings"], rec["cv_auc"], rec["best_index"],
+                                       PipelineModel.load(os.path.join(cache, "model")))
+        run = rec["run"]
+        run["started_at"] = dt.datetime.fromisoformat(run["started_at"])
+        run["ended_at"] = dt.datetime.fromisoformat(run["ended_at"])
+    else:
+        started = _now()
+        train = data.where(F.col("split") == "train")
+        result = training.random_search(train, family, n_iter=n_iter, seed=seed)
+        val = training.scored(result.model, data.where(F.col("split") == "validation"))
+        metrics = training.split_metrics(val)
+        metrics["cv_roc_auc"] = result.best_cv_auc
+        run = dict(run_id=uuid.uuid4().hex, run_name=family, started_at=started, ended_at=_now(),
+                   params=training.params_text(result.best_setting), metrics=metrics)
+        if cache:
+            result.model.write().overwrite().save(os.path.join(cache, "model"))
+            rec = dict(settings=result.settings, cv_auc=result.cv_auc, best_index=result.best_index,
+                       run=dict(run, started_at=run["started_at"].isoformat(),
+                                ended_at=run["ended_at"].isoformat()))
+            spark.createDataFrame([(json.dumps(rec),)], "r string").coalesce(1).write.mode("overwrite") \
+                .text(os.path.join(cache, "record"))
     test_pred = training.scored(result.model, data.where(F.col("split") == "test"))
-    run = dict(run_id=uuid.uuid4().hex, run_name=family, started_at=started, ended_at=_now(),
-               params=training.params_text(result.best_setting), metrics=metrics)
     return result, run, test_pred
 
 
@@ -105,7 +130,8 @@ def train_family(spark: SparkSession, data_dir: str, family: str, n_iter: int =
                  seed: int = 42, snapshot: str = DEFAULT_SNAPSHOT) -> DataFrame:
     """Tune and fit one family; log the run; return test-split predictions."""
     data = split_training_set(training_set(spark, data_dir, snapshot), seed).persist()
-    result, run, test_pred = tune_family(spark, data, family, n_iter, seed)
+    cache = _family_dir(spark, data_dir, family, n_iter, seed, snapshot)
+    result, run, test_pred = tune_family(spark, data, family, n_iter, seed, cache)
     log_runs(spark, [run], log_path(spark))
     out = write_table(test_pred.select("customer_id", "probability", "prediction"),
                       output_dir(spark, f"predictions_{family}"))
@@ -174,7 +200,8 @@ def train_credit_models(spark: SparkSession, data_dir: str, families=training.FA
     rows, runs, models = [], [], {}
     for family in families:
         try:
-            result, run, _ = tune_family(spark, data, family, n_iter, seed)
+            result, run, _ = tune_family(spark, data, family, n_iter, seed,
+                                         _family_dir(spark, data_dir, family, n_iter, seed, snapshot))
         except Exception as exc:  # a family that fails is reported, not fatal
             rows.append([family] + [None] * 6 + [False, None])
             runs.append(dict(run_id=uuid.uuid4().hex, run_name=family, status="FAILED",
