@@ -4,7 +4,7 @@
 survive a group holding a third of a very large table. Here a quantile is found by rank:
 
 1. values are counted per (group, value), so repeated values collapse map-side;
-2. each distinct value gets a monotone coarse bucket (octave and 1/16th of an octave of
+2. each distinct value gets a monotone coarse bucket (octave and 1/256th of an octave of
    its magnitude), so the running count is a window per (group, bucket), never one sort
    of the whole group;
 3. bucket totals give each bucket's offset, hence each distinct value's rank range;
@@ -20,16 +20,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_SUB_BUCKETS = 16
+_SUB_BITS = 8
+_SUB_BUCKETS = 2 ** _SUB_BITS
 
 
 def _magnitude_bucket(v: Column) -> Column:
     """A bucket id that never decreases as v increases (for finite doubles)."""
     a = F.abs(v)
     e = F.floor(F.log(2.0, a))
-    # floor(|v| * 16 / 2^e) + 16 e is the same for e off by one either way, so rounding
-    # in the logarithm cannot break monotonicity.
-    mag = F.floor(a * F.pow(F.lit(2.0), F.lit(4) - e)) + F.lit(_SUB_BUCKETS) * (e + 1100)
+    # floor(|v| * 2^bits / 2^e) + 2^bits e does not change when a rounding error in the
+    # logarithm moves e by one next to a power of two, so monotonicity holds.
+    mag = F.floor(a * F.pow(F.lit(2.0), F.lit(_SUB_BITS) - e)) + F.lit(_SUB_BUCKETS) * (e + 1100)
     return (F.when(v > 0, mag).when(v < 0, -mag).otherwise(F.lit(0))).cast("long")
 
 

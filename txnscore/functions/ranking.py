@@ -17,7 +17,7 @@ from txnscore.functions.quantiles import _magnitude_bucket
 
 
 def magnitude_bucket(x: str | Column) -> Column:
-    """Monotone bucket of a double (octave and 1/16th octave of its magnitude)."""
+    """Monotone bucket of a double (octave and 1/256th octave of its magnitude)."""
     return _magnitude_bucket(F.col(x) if isinstance(x, str) else x)
 
 
