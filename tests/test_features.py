@@ -30,7 +30,8 @@ RAW_COLS = ("transaction_id bigint, batch_id bigint, account_id bigint, customer
 
 
 def raw_rows(spark, rows):
-    """Rows are (id, customer, amount text, value, time text, category)."""
+    """Made-up feed rows for the tests: (id, customer, amount text, value, time text,
+    category); the other columns get fixed values."""
     ing = dt.datetime(2024, 1, 1)
     full = [(i, 1, 1, c, "UGX", 256, "PRV-01", "PRD-1000", cat, "CH-WEB", a, v, t, 0, 0, ing)
             for i, c, a, v, t, cat in rows]
