@@ -25,9 +25,12 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
     """Write one micro-batch's rows to its own folder (overwrite: replay-safe)."""
-    df.write.mode("overwrite").parquet(os.path.join(path, BATCH_DIR.format(batch_id)))
+    w = df.write.mode("overwrite")
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.parquet(os.path.join(path, BATCH_DIR.format(batch_id)))
 
 
 def read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame:

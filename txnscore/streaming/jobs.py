@@ -17,6 +17,9 @@ from txnscore.streaming.common import (
 )
 
 
+CUSTOMER_BUCKETS = 256
+
+
 def _base(spark, name, out):
     return out or output_dir(spark, name)
 
@@ -108,19 +111,34 @@ def stream_daily_volume(spark: SparkSession, data_dir: str, lateness_days: int =
     """Daily transactions, volume and customers by event date. A row counts when it
     arrives within the lateness allowance of its event time, otherwise it is counted as
     dropped on its date; the rule is per row, so the result does not depend on batch
-    boundaries. Per-batch partial counts per (date, customer) are the checkpointed
-    state; a day is emitted once the latest arrival is past its end plus the allowance."""
+    boundaries.
+
+    State: per-batch partial counts per (date, customer), partitioned by date, and each
+    batch's latest arrival time. A day closes once the latest arrival passes its end
+    plus the allowance; each batch emits the days that closed in it, reading only those
+    days' partials (partition pruning), so a batch's work does not grow with history.
+    """
     base = _base(spark, "stream_daily_volume", out)
     partial_path, closed_path = os.path.join(base, "partials"), os.path.join(base, "closed_days")
+    horizon_path = os.path.join(base, "horizons")
 
     def handle(batch: DataFrame, batch_id: int):
-        write_batch(_daily_partials(cleaning.clean_transactions(batch), lateness_days), partial_path, batch_id)
-        partials = read_batches(spark, partial_path)
-        horizon = partials.agg(F.max("_seen").cast("timestamp_ntz").alias("_h"))
-        closed = (_daily_from_partials(partials).crossJoin(F.broadcast(horizon))
-                  .where(F.date_add("date", 1 + lateness_days).cast("timestamp_ntz") <= F.col("_h"))
-                  .drop("_h"))
-        write_batch(closed, closed_path, batch_id)
+        parts = _daily_partials(cleaning.clean_transactions(batch), lateness_days).persist()
+        write_batch(parts.drop("_seen"), partial_path, batch_id, partition_by=["date"])
+        write_batch(batch.agg(F.max("ingested_at").alias("_h")), horizon_path, batch_id)
+        hs = spark.read.parquet(horizon_path)
+        prev = hs.where(F.col("batch_id") < batch_id).agg(F.max("_h")).first()[0]
+        cur = hs.agg(F.max("_h")).first()[0]
+        parts.unpersist()
+        if cur is None or (prev is not None and cur <= prev):
+            return
+        close = F.date_add(F.col("date"), 1 + lateness_days).cast("timestamp")
+        all_days = spark.read.parquet(partial_path).select("date").distinct()
+        closing = all_days.where((close <= F.lit(cur)) & (F.lit(prev).isNull() | (close > F.lit(prev))))
+        days = [r["date"] for r in closing.collect()]   # the few days closing in this batch
+        if days:
+            rows = spark.read.parquet(partial_path).where(F.col("date").isin(days))
+            write_batch(_daily_from_partials(rows), closed_path, batch_id)
 
     src = stream_table(spark, data_dir, "transactions", max_files_per_trigger)
     run_until_done(src.writeStream.foreachBatch(handle), os.path.join(base, "_checkpoint"))
@@ -197,13 +215,17 @@ def incremental_customer_features(spark: SparkSession, data_dir: str, snapshot:
     far and upserted; the amount medians are recomputed over all customers on read."""
     base = _base(spark, "incremental_customer_features", out)
     seen_path, table = os.path.join(base, "seen"), os.path.join(base, "features")
+    bucket = F.pmod(F.xxhash64("customer_id"), F.lit(CUSTOMER_BUCKETS)).cast("int")
 
     def handle(batch: DataFrame, batch_id: int):
-        fresh = cleaning.clean_transactions(batch)
-        write_batch(fresh, seen_path, batch_id)
-        seen = read_batches(spark, seen_path)
-        touched = spark.read.parquet(os.path.join(seen_path, f"batch_id={batch_id}")).select("customer_id").distinct()
-        rows = seen.join(touched, "customer_id", "left_semi")
+        fresh = cleaning.clean_transactions(batch).withColumn("_cb", bucket)
+        write_batch(fresh, seen_path, batch_id, partition_by=["_cb"])
+        mine = spark.read.parquet(os.path.join(seen_path, f"batch_id={batch_id}"))
+        touched = mine.select("customer_id", "_cb").distinct()
+        buckets = [r["_cb"] for r in touched.select("_cb").distinct().collect()]   # at most CUSTOMER_BUCKETS
+        # only the touched customers' buckets are read from the history
+        history = spark.read.parquet(seen_path).where(F.col("_cb").isin(buckets))
+        rows = history.join(touched.select("customer_id"), "customer_id", "left_semi").drop("_cb", "batch_id")
         upsert_version(spark, table, batch_id, features.unfilled_features(rows, snapshot), "customer_id")
 
     src = stream_table(spark, data_dir, "transactions", max_files_per_trigger)
