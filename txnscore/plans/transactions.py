@@ -29,8 +29,11 @@ def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw rows that cannot be used in full, with every reason."""
-    return cleaning.quarantine_transactions(raw_transactions(spark, data_dir))
+    """Raw rows that cannot be used in full, with every reason; written as the
+    quarantine table for review."""
+    q = cleaning.quarantine_transactions(raw_transactions(spark, data_dir))
+    path = write_table(q, output_dir(spark, "quarantine_transactions"))
+    return spark.read.parquet(path)
 
 
 def calendar_columns(spark: SparkSession, data_dir: str) -> DataFrame:
