@@ -95,3 +95,15 @@ def test_gaps_cross_time_slices(spark):
     times = sorted(r.event_time for r in clean.collect())
     want = sorted((b - a).total_seconds() / 3600 for a, b in zip(times, times[1:]))
     assert got == pytest.approx(want)
+
+
+def test_csv_export_reads_like_parquet(spark, small_dir, tmp_path):
+    from txnscore.sources.tables import read_csv_table
+    raw = spark.read.parquet(f"{small_dir}/transactions.parquet")
+    out = str(tmp_path / "tx_csv")
+    raw.write.option("header", True).csv(out)
+    back = read_csv_table(spark, out)
+    assert back.schema == raw.schema
+    a = cleaning.clean_transactions(raw).select("transaction_id", "amount", "event_time")
+    b = cleaning.clean_transactions(back).select("transaction_id", "amount", "event_time")
+    assert sorted(a.collect(), key=str) == sorted(b.collect(), key=str)

@@ -99,3 +99,34 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(data_dir, name))
+
+
+# Text tokens a CSV export may use for a missing value.
+DEFAULT_NULL_TOKENS = ("", "NA", "N/A", "null", "NULL", "NaN")
+
+
+def read_csv_table(spark: SparkSession, path: str, name: str = "transactions",
+                   null_tokens: tuple[str, ...] | None = None) -> DataFrame:
+    """Read a headered CSV export of a table: every column as text, then cast to the
+    declared schema with ``try_cast`` (unparseable text becomes null).
+
+    ``null_tokens`` lists text that means missing in the export; by default none, so the
+    raw text reaches the cleaning and placeholder checks unchanged. Text columns keep
+    their text; columns absent from the file are added as nulls.
+    """
+    from pyspark.sql import functions as F
+
+    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    schema = SCHEMAS[name]
+    cols = []
+    for field in schema.fields:
+        if field.name not in raw.columns:
+            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+            continue
+        c = F.col(field.name)
+        if null_tokens:
+            c = F.when(~c.isin(*null_tokens), c)
+        if not isinstance(field.dataType, T.StringType):
+            c = c.try_cast(field.dataType)
+        cols.append(c.alias(field.name))
+    return raw.select(*cols)
