@@ -64,3 +64,24 @@ def test_loan_payment_is_annuity(spark):
     assert r.recommended_loan_amount == round(a, 2) and r.recommended_duration_months == n
     assert abs(r.estimated_monthly_payment - pay) < 0.006
     assert abs(r.debt_to_income_ratio - 100 * pay / 500.0) < 0.006
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, small_dir):
+    from txnscore.operators import portfolio
+    raw = spark.read.parquet(f"{small_dir}/transactions.parquet")
+    scores = spark.read.parquet(f"{small_dir}/risk_scores.parquet")
+
+    def run():
+        return (cleaning.clean_transactions(raw).select("transaction_id", "event_time").toPandas(),
+                decisions.filter_portfolio(scores).select("score_id", "risk_category").toPandas(),
+                portfolio.cumulative_impact(scores).toPandas())
+
+    base = run()
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        other = run()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    for a, b in zip(base, other):
+        assert a.sort_values(list(a.columns)).reset_index(drop=True).astype(str).equals(
+            b.sort_values(list(b.columns)).reset_index(drop=True).astype(str))

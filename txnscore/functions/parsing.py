@@ -34,6 +34,17 @@ def nan_to_null(c: str | Column) -> Column:
     return F.when(~F.isnan(c), c)
 
 
+def utc_wall_clock(c: str | Column) -> Column:
+    """An instant (``timestamp``) as zone-less UTC wall-clock time, whatever the
+    session time zone."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(col_of(c)), F.lit(_EPOCH).cast("timestamp_ntz"))
+
+
+def utc_date(c: str | Column) -> Column:
+    """The UTC calendar date of an instant, whatever the session time zone."""
+    return F.to_date(utc_wall_clock(c))
+
+
 def parse_event_time(c: str | Column) -> Column:
     """Parse event-time text to a zone-less UTC ``timestamp_ntz``.
 
@@ -43,9 +54,7 @@ def parse_event_time(c: str | Column) -> Column:
     ``2018-11-15T05:18:49+03:00`` gives ``2018-11-15 02:18:49``. Zone-less text is UTC.
     """
     s = col_of(c)
-    instant = s.try_cast("timestamp")
-    zoned = F.timestamp_add("MICROSECOND", F.unix_micros(instant),
-                            F.lit(_EPOCH).cast("timestamp_ntz"))
+    zoned = utc_wall_clock(s.try_cast("timestamp"))
     return (F.when(s.rlike(ISO_ZONED), zoned)
             .when(s.rlike(PLAIN_UTC), s.try_cast("timestamp_ntz"))
             .cast("timestamp_ntz"))

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txnscore.functions.parsing import utc_date
 from txnscore.functions.scoring import (
     BAND5_LABELS, DECISIONS, LoanPolicy, band3, band5, credit_score, loan_terms, probability,
 )
@@ -179,7 +180,7 @@ def filter_portfolio(scores: DataFrame, start: str | None = None, end: str | Non
     (a one-row aggregate joined by broadcast).
     """
     live = scores.where(F.col("split") == "live")
-    d = F.to_date("scored_at")
+    d = utc_date("scored_at")
     if start is None or end is None:
         bounds = live.agg(F.max(d).alias("_end")).select(
             F.date_sub("_end", days - 1).alias("_start"), "_end")

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from txnscore.functions.parsing import utc_date
 from txnscore.operators.decisions import live_scores
 
 
@@ -42,7 +43,7 @@ def cumulative_impact(scores: DataFrame, days: int = 30,
                       policy: ImpactPolicy = ImpactPolicy()) -> DataFrame:
     """Daily and running profit and prevented loss over the last ``days`` calendar days
     (ending on the latest live score date), empty days included."""
-    live = live_scores(scores, in_unit_range=True).withColumn("date", F.to_date("scored_at"))
+    live = live_scores(scores, in_unit_range=True).withColumn("date", utc_date("scored_at"))
     end = live.agg(F.max("date").alias("_end"))
     spine = end.select(F.explode(F.sequence(F.date_sub("_end", days - 1), F.col("_end"))).alias("date"))
     daily = live.join(F.broadcast(spine), "date", "left_semi").groupBy("date").agg(*_impact_aggs(policy))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from txnscore.operators import cleaning, decisions, features, requests, training
 from txnscore.operators.features import DEFAULT_SNAPSHOT, FEATURE_COLUMNS
+from txnscore.functions.parsing import utc_wall_clock
 from txnscore.operators.portfolio import ImpactPolicy
 from txnscore.session import output_dir
 from txnscore.sources import read_table
@@ -87,7 +88,7 @@ def stream_rfm(spark: SparkSession, data_dir: str, snapshot: str = DEFAULT_SNAPS
 
 def _daily_partials(clean: DataFrame, lateness_days: int) -> DataFrame:
     t = F.col("event_time")
-    late = F.timestamp_diff("MICROSECOND", t, F.col("ingested_at").cast("timestamp_ntz")) \
+    late = F.timestamp_diff("MICROSECOND", t, utc_wall_clock("ingested_at")) \
         > lateness_days * 86_400_000_000
     return (clean.where(t.isNotNull())
             .groupBy(F.to_date(t).alias("date"), "customer_id")
@@ -125,17 +126,16 @@ def stream_daily_volume(spark: SparkSession, data_dir: str, lateness_days: int =
     def handle(batch: DataFrame, batch_id: int):
         parts = _daily_partials(cleaning.clean_transactions(batch), lateness_days).persist()
         write_batch(parts.drop("_seen"), partial_path, batch_id, partition_by=["date"])
-        write_batch(batch.agg(F.max("ingested_at").alias("_h")), horizon_path, batch_id)
-        hs = spark.read.parquet(horizon_path)
-        prev = hs.where(F.col("batch_id") < batch_id).agg(F.max("_h")).first()[0]
-        cur = hs.agg(F.max("_h")).first()[0]
+        write_batch(batch.agg(F.max(utc_wall_clock("ingested_at")).alias("_h")), horizon_path, batch_id)
         parts.unpersist()
-        if cur is None or (prev is not None and cur <= prev):
-            return
-        close = F.date_add(F.col("date"), 1 + lateness_days).cast("timestamp")
+        hs = spark.read.parquet(horizon_path)
+        bounds = hs.agg(F.max(F.when(F.col("batch_id") < batch_id, F.col("_h"))).alias("_prev"),
+                        F.max("_h").alias("_cur"))
+        close = F.date_add(F.col("date"), 1 + lateness_days).cast("timestamp_ntz")
         all_days = spark.read.parquet(partial_path).select("date").distinct()
-        closing = all_days.where((close <= F.lit(cur)) & (F.lit(prev).isNull() | (close > F.lit(prev))))
-        days = [r["date"] for r in closing.collect()]   # the few days closing in this batch
+        closing = all_days.crossJoin(F.broadcast(bounds)).where(
+            (close <= F.col("_cur")) & (F.col("_prev").isNull() | (close > F.col("_prev"))))
+        days = [r["date"] for r in closing.select("date").collect()]   # the few days closing now
         if days:
             rows = spark.read.parquet(partial_path).where(F.col("date").isin(days))
             write_batch(_daily_from_partials(rows), closed_path, batch_id)
