@@ -83,7 +83,7 @@ FROM experiment_runs WHERE status = 'FINISHED' GROUP BY run_name
 
 CUMULATIVE_IMPACT_SQL = r"""
 WITH s AS (
-  SELECT DISTINCT ON (score_id) *, CAST(scored_at AS DATE) AS d FROM risk_scores
+  SELECT DISTINCT ON (score_id) *, CAST(timezone('UTC', scored_at) AS DATE) AS d FROM risk_scores
   WHERE split = 'live' AND risk_probability IS NOT NULL AND NOT isnan(risk_probability)
     AND risk_probability BETWEEN 0 AND 1
 ), e AS (SELECT max(d) AS e FROM s),
