@@ -3,10 +3,11 @@
 Five families make up the 27 model features, in this order: RFM (6), amount (9),
 temporal (5), gaps between transactions (4) and diversity (3).
 
-Plan shape. Everything except the gaps is one ``groupBy(customer_id)`` whose aggregates
-all combine map-side (count, sum, avg, stddev, min, max, mode over 24 hours, sets over
-small category domains), so a customer holding a large share of the feed costs a partial
-aggregate per map task, not one overloaded reducer. Gaps need the previous transaction;
+Plan shape. RFM, amount and temporal features are one ``groupBy(customer_id)`` whose
+aggregates all combine map-side (count, sum, avg, stddev, min, max, 24 hour counters for
+the mode), so a customer holding a large share of the feed costs a partial aggregate per
+map task, not one overloaded reducer. Distinct counts come from de-duplicated (customer,
+column, value) pairs, which also combine map-side. Gaps need the previous transaction;
 they are computed within (customer, hour) slices and the first row of each slice is
 linked to the previous slice through a small per-slice table, so no single task ever
 sorts one customer's whole history.
@@ -76,18 +77,49 @@ def _amount_aggs() -> list[Column]:
             F.stddev_samp(v).alias("Value_std")]
 
 
+def hour_mode(hour: Column, default: int = 12) -> Column:
+    """Most frequent hour, smallest on ties, ``default`` when there is none.
+
+    Built from 24 counters (plain aggregates that combine map-side and stay in
+    generated code) and a projection that takes the first maximum.
+    """
+    counts = F.array(*[F.count_if(hour == h) for h in range(24)])
+    top = F.array_max(counts)
+    return F.when(top > 0, F.array_position(counts, top) - 1).otherwise(F.lit(default)).cast("int")
+
+
 def _temporal_aggs() -> list[Column]:
     hour, dow = F.hour("event_time"), F.weekday("event_time")
     return [F.avg(hour).alias("TransactionHour_mean"),
             F.stddev_samp(hour).alias("TransactionHour_std"),
-            F.coalesce(F.mode(hour, True), F.lit(12)).cast("int").alias("TransactionHour_mode"),
+            hour_mode(hour).alias("TransactionHour_mode"),
             F.avg(dow).alias("TransactionDayOfWeek_mean"),
             F.stddev_samp(dow).alias("TransactionDayOfWeek_std")]
 
 
-def _diversity_aggs() -> list[Column]:
-    return [F.size(F.collect_set(c)).cast("long").alias(name) for c, name in
-            zip(["product_category", "provider_id", "channel_id"], DIVERSITY_COLUMNS)]
+_DIVERSITY_SOURCES = ["product_category", "provider_id", "channel_id"]
+
+
+def _diversity_table(clean: DataFrame) -> DataFrame:
+    """Exact distinct counts per customer from (customer, column, value) pairs.
+
+    The pairs are de-duplicated by a hash aggregate that combines map-side, then counted
+    per customer; sets per customer (an object aggregate that falls back to sorting with
+    many customers per task) are never built.
+    """
+    pairs = clean.select(KEY, F.explode(F.array(*[
+        F.struct(F.lit(i).alias("c"), F.col(src).alias("v")) for i, src in enumerate(_DIVERSITY_SOURCES)
+    ])).alias("_kv")).where(F.col("_kv.v").isNotNull()).select(KEY, "_kv.c", "_kv.v")
+    distinct = pairs.distinct()
+    return distinct.groupBy(KEY).agg(*[F.count_if(F.col("c") == i).cast("long").alias(name)
+                                       for i, name in enumerate(DIVERSITY_COLUMNS)])
+
+
+def _with_diversity(per_customer: DataFrame, clean: DataFrame) -> DataFrame:
+    div = _diversity_table(clean)
+    out = per_customer.join(div, KEY, "left")
+    return out.select(*[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) if c in DIVERSITY_COLUMNS
+                        else F.col(c) for c in out.columns])
 
 
 # ---------------------------------------------------------------- single families
@@ -150,7 +182,7 @@ def temporal_features(clean: DataFrame) -> DataFrame:
 
 def diversity_features(clean: DataFrame) -> DataFrame:
     """Exact distinct counts of product categories, providers and channels used."""
-    return clean.groupBy(KEY).agg(*_diversity_aggs())
+    return _with_diversity(clean.select(KEY).distinct(), clean)
 
 
 def transaction_gaps(clean: DataFrame, slice_unit: str = "hour") -> DataFrame:
@@ -159,25 +191,24 @@ def transaction_gaps(clean: DataFrame, slice_unit: str = "hour") -> DataFrame:
     Null for a customer's first timed row and for rows without a time. Rows are ordered
     within (customer, time slice) slices; the first row of a slice takes the last time of
     the customer's previous non-empty slice from a per-slice table, so the result equals
-    a lag over the customer's whole history.
+    a lag over the customer's whole history. Rows without a time fall in a null slice
+    that sorts first and whose last time is null, so they never act as a predecessor and
+    the feed is read once.
     """
-    timed = (clean.where(F.col("event_time").isNotNull())
-             .select("transaction_id", KEY, "event_time",
-                     F.date_trunc(slice_unit, "event_time").alias("_slice")))
+    rows = clean.select("transaction_id", KEY, "event_time",
+                        F.date_trunc(slice_unit, "event_time").alias("_slice"))
     in_slice = Window.partitionBy(KEY, "_slice").orderBy("event_time")
-    rows = timed.withColumn("_prev", F.lag("event_time").over(in_slice))
+    rows = rows.withColumn("_prev", F.lag("event_time").over(in_slice))
     slices = rows.groupBy(KEY, "_slice").agg(F.max("event_time").alias("_slice_last"))
-    chain = Window.partitionBy(KEY).orderBy("_slice")
-    slices = slices.select(KEY, "_slice", F.lag("_slice_last").over(chain).alias("_prev_slice_last"))
+    chain = Window.partitionBy(KEY).orderBy(F.col("_slice").asc_nulls_first())
+    slices = slices.select(F.col(KEY).alias("_skey"), F.col("_slice").alias("_sslice"),
+                           F.lag("_slice_last").over(chain).alias("_prev_slice_last"))
     prev = F.coalesce(F.col("_prev"), F.col("_prev_slice_last"))
-    gaps = (rows.join(slices, [KEY, "_slice"], "left")
+    on = (F.col(KEY) == F.col("_skey")) & F.col("_slice").eqNullSafe(F.col("_sslice"))
+    return (rows.join(slices, on, "left")
             .select("transaction_id", KEY, "event_time",
                     (F.timestamp_diff("MICROSECOND", prev, F.col("event_time"))
                      / _MICROS_PER_HOUR).alias("gap_hours")))
-    untimed = (clean.where(F.col("event_time").isNull())
-               .select("transaction_id", KEY, "event_time",
-                       F.lit(None).cast("double").alias("gap_hours")))
-    return gaps.unionByName(untimed)
 
 
 def gap_features(clean: DataFrame, slice_unit: str = "hour") -> DataFrame:
@@ -194,11 +225,10 @@ def gap_features(clean: DataFrame, slice_unit: str = "hour") -> DataFrame:
 def unfilled_features(clean: DataFrame, snapshot: str = DEFAULT_SNAPSHOT) -> DataFrame:
     """All 27 features before the median fill: one aggregate plus the gap table."""
     base = (clean.groupBy(KEY)
-            .agg(*_rfm_aggs(), *_amount_aggs(), *_temporal_aggs(), *_diversity_aggs())
-            .select(KEY, *_rfm_finish(snapshot), *AMOUNT_COLUMNS, *TEMPORAL_COLUMNS,
-                    *DIVERSITY_COLUMNS))
+            .agg(*_rfm_aggs(), *_amount_aggs(), *_temporal_aggs())
+            .select(KEY, *_rfm_finish(snapshot), *AMOUNT_COLUMNS, *TEMPORAL_COLUMNS))
     gaps = gap_features(clean)
-    return base.join(gaps, KEY, "left").select(KEY, *FEATURE_COLUMNS)
+    return _with_diversity(base.join(gaps, KEY, "left"), clean).select(KEY, *FEATURE_COLUMNS)
 
 
 def customer_features(clean: DataFrame, snapshot: str = DEFAULT_SNAPSHOT,
