@@ -133,8 +133,8 @@ def rfm(clean: DataFrame, snapshot: str = DEFAULT_SNAPSHOT) -> DataFrame:
 
 def rfm_net(clean: DataFrame) -> DataFrame:
     """Exploratory RFM: recency to the latest event in the data and the net signed
-    amount, without floors or logs. The reference time is a one-row aggregate joined by
-    broadcast."""
+    amount, without floors or logs. The latest event time of the data is a one-row
+    aggregate joined by broadcast."""
     per_customer = clean.groupBy(KEY).agg(
         F.max("event_time").alias("_last_time"), F.count(F.lit(1)).alias("Frequency"),
         F.coalesce(F.sum("amount"), F.lit(0.0)).alias("Monetary"))
