@@ -49,3 +49,22 @@ def test_leaderboard_publish_and_rescore(spark, small_dir):
     attr = models.shap_tree(spark, small_dir)
     tot = attr.groupBy("customer_id").agg((F.first("base_value") + F.sum("shap_value")).alias("t"))
     assert tot.join(a, "customer_id").select(F.max(F.abs(F.col("t") - F.col("risk_probability")))).first()[0] < 1e-9
+
+
+def test_stream_decisions_equal_batch(spark, small_dir):
+    """Online scoring of the request feed equals the same computation in batch."""
+    from txnscore.operators import decisions, requests
+    from txnscore.streaming import jobs
+    models.train_credit_models(spark, small_dir, families=("decision_tree",), n_iter=3)
+    model, meta = models.winner(spark, small_dir)
+    streamed = jobs.stream_decisions(spark, small_dir)
+    reqs = spark.read.parquet(f"{small_dir}/api_requests.parquet")
+    ok = requests.validated_items(reqs).where("accepted")
+    inputs = requests.align_features(requests.features_from_rfm(ok), meta["feature_list"])
+    scored = training.scored(model, inputs, keep=("request_id", "item_index", "customer_id"))
+    batch = decisions.decide(
+        scored.join(ok.select("request_id", "item_index", "monthly_income"), ["request_id", "item_index"])
+        .withColumnRenamed("probability", "risk_probability").drop("prediction"),
+        income="monthly_income", keep=["request_id", "item_index", "customer_id"])
+    cols = ["request_id", "item_index", "customer_id", *decisions.DECISION_COLUMNS]
+    assert sorted(streamed.select(*cols).collect()) == sorted(batch.select(*cols).collect())
