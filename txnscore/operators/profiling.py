@@ -49,22 +49,21 @@ def column_profile(raw: DataFrame, max_values: int = 10) -> DataFrame:
     types = spark.createDataFrame(
         [(i + 1, c, raw.schema[c].dataType.simpleString()) for i, c in enumerate(cols)],
         "position int, column_name string, data_type string")
-    counts = raw.agg(F.count(F.lit(1)).alias("rows"), *[F.count(c).alias(f"_nn{i}") for i, c in enumerate(cols)])
-    non_null = counts.select("rows", F.explode(F.array(*[
-        F.struct(F.lit(i + 1).alias("position"), F.col(f"_nn{i}").alias("non_null"))
-        for i in range(len(cols))])).alias("_p")).select("rows", "_p.*")
+    rows = raw.agg(F.count(F.lit(1)).alias("rows"))
     long = raw.select(F.explode(F.array(*[
         F.struct(F.lit(i + 1).alias("position"), F.col(c).cast("string").alias("v"))
         for i, c in enumerate(cols)])).alias("_kv")).select("_kv.*").where(F.col("v").isNotNull())
     distinct_vals = long.groupBy("position", "v").agg(F.count(F.lit(1)).alias("_c"))
-    distinct = distinct_vals.groupBy("position").agg(F.count(F.lit(1)).alias("distinct_count"))
-    small = distinct.where(F.col("distinct_count") <= max_values).select("position")
+    # one pass: the per-value counts give both the distinct and the non-null counts
+    per_column = distinct_vals.groupBy("position").agg(
+        F.count(F.lit(1)).alias("distinct_count"), F.sum("_c").alias("non_null"))
+    small = per_column.where(F.col("distinct_count") <= max_values).select("position")
     values = (distinct_vals.join(F.broadcast(small), "position", "left_semi")
               .groupBy("position").agg(F.sort_array(F.collect_list("v")).alias("values")))
-    return (types.join(F.broadcast(non_null), "position")
-            .join(distinct, "position", "left").join(values, "position", "left")
+    return (types.crossJoin(F.broadcast(rows)).join(per_column, "position", "left")
+            .join(values, "position", "left")
             .select("position", "column_name", "data_type", F.col("rows").cast("long"),
-                    F.col("non_null").cast("long"),
+                    F.coalesce("non_null", F.lit(0)).cast("long").alias("non_null"),
                     F.coalesce("distinct_count", F.lit(0)).cast("long").alias("distinct_count"),
                     "values"))
 
