@@ -85,3 +85,15 @@ def test_results_do_not_depend_on_session_time_zone(spark, small_dir):
     for a, b in zip(base, other):
         assert a.sort_values(list(a.columns)).reset_index(drop=True).astype(str).equals(
             b.sort_values(list(b.columns)).reset_index(drop=True).astype(str))
+
+
+def test_current_scores_upsert_any_batches_any_order(spark, small_dir):
+    from txnscore.operators import portfolio
+    scores = spark.read.parquet(f"{small_dir}/risk_scores.parquet")
+    want = portfolio.current_risk_scores(scores)
+    parts = scores.randomSplit([1.0, 1.0, 1.0], seed=4)
+    for order in ([0, 1, 2], [2, 0, 1]):
+        current = portfolio.current_risk_scores(parts[order[0]])
+        for i in order[1:]:
+            current = portfolio.upsert_current_scores(current, parts[i])
+        assert_same_rows(current, want.toPandas())
