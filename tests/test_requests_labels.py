@@ -75,3 +75,19 @@ def test_magnitude_bucket_is_monotone(spark):
     rows = sorted(df.select("v", _magnitude_bucket(F.col("v")).alias("b")).collect(), key=lambda r: r.v)
     bs = [r.b for r in rows]
     assert all(a <= b for a, b in zip(bs, bs[1:]))
+
+
+def test_kmeans_assignment_is_a_fixed_point(spark, small_dir):
+    from txnscore.operators import cleaning, features
+    raw = spark.read.parquet(f"{small_dir}/transactions.parquet")
+    rfm = features.rfm(cleaning.clean_transactions(raw))
+    cl = labels.rfm_clusters(rfm)
+    z = labels.standardize(rfm).join(cl.assignments, "customer_id").toPandas()
+    cols = ["Recency_log_z", "Frequency_log_z", "Monetary_log_z"]
+    means = z.groupby("Cluster")[cols].mean()
+    assert z["Cluster"].nunique() == 3
+    pts = z[cols].to_numpy()
+    d = ((pts[:, None, :] - means.to_numpy()[None, :, :]) ** 2).sum(axis=2)
+    own = d[np.arange(len(z)), z["Cluster"].map({c: i for i, c in enumerate(means.index)}).to_numpy()]
+    assert np.all(own <= d.min(axis=1) + 1e-9)
+    assert cl.left_out.count() + cl.assignments.count() == rfm.count()
