@@ -97,3 +97,20 @@ def test_current_scores_upsert_any_batches_any_order(spark, small_dir):
         for i in order[1:]:
             current = portfolio.upsert_current_scores(current, parts[i])
         assert_same_rows(current, want.toPandas())
+
+
+def test_threshold_sweep_on_exact_thresholds(spark):
+    rng = np.random.default_rng(8)
+    ps = [k / 49 for k in range(50)] + list(rng.random(60)) + [-0.1, 1.2]
+    rows = [(i, "r", "test", float(p), int(rng.random() < p)) for i, p in enumerate(ps)]
+    df = spark.createDataFrame(rows, "score_id long, run_id string, split string, risk_probability double, "
+                                     "is_high_risk int")
+    got = {r.k: (r.precision, r.recall) for r in evaluation.threshold_sweep(df).collect()}
+    pos = sum(y for *_, y in rows)
+    for k in range(50):
+        t = k / 49
+        pred = [(p >= t, y) for _, _, _, p, y in rows]
+        tp = sum(1 for a, y in pred if a and y)
+        pp = sum(1 for a, _ in pred if a)
+        want = (tp / pp if pp else None, tp / pos if pos else None)
+        assert got[k] == want, k
