@@ -114,3 +114,21 @@ def test_threshold_sweep_on_exact_thresholds(spark):
         pp = sum(1 for a, _ in pred if a)
         want = (tp / pp if pp else None, tp / pos if pos else None)
         assert got[k] == want, k
+
+
+def test_merged_quintile_edges_and_constant_histogram(spark):
+    from txnscore.operators import activity
+    # made-up clean rows: 80 equal amounts and a few others
+    amounts = [100.0] * 80 + [5.0, 7.0, 300.0, 400.0, 500.0] * 4
+    rows = [(i, "A", a, int(i % 10 == 0)) for i, a in enumerate(amounts)]
+    clean = spark.createDataFrame(rows, "transaction_id long, customer_id string, amount double, fraud_result int")
+    x = np.array(amounts)
+    edges = sorted(set(float(np.percentile(x, q)) for q in (20, 40, 60, 80)))
+    got = {r.quintile: (r.rows, r.lower, r.upper) for r in activity.fraud_by_amount_quintile(clean).collect()}
+    bins = np.array([sum(e < a for e in edges) for a in x])
+    want = {int(b): (int((bins == b).sum()), float(x[bins == b].min()), float(x[bins == b].max())) for b in set(bins)}
+    assert got == want
+    series = spark.createDataFrame([("s", 3.0)] * 5, "series string, x double")
+    h = {r.bin: r for r in profiling.histograms(series).collect()}
+    assert len(h) == 50 and h[0]["count"] == 5 and all(h[b]["count"] == 0 for b in range(1, 50))
+    assert h[0].lower == 3.0 and h[0].upper == 3.0 and h[0].median == 3.0
