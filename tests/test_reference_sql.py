@@ -51,6 +51,10 @@ CASES = [
     (profiling.iqr_outliers_by_class, profiling_sql.IQR_OUTLIERS_BY_CLASS_SQL),
     (profiling.skew_classes, profiling_sql.SKEW_CLASSES_SQL),
     (explanations.shap_distribution, reports_sql.SHAP_DISTRIBUTION_SQL),
+    (profiling.portfolio_kpis, reports_sql.PORTFOLIO_KPIS_SQL),
+    (profiling.risk_distribution, reports_sql.RISK_DISTRIBUTION_SQL),
+    (profiling.segment_profile, reports_sql.SEGMENT_PROFILE_SQL),
+    (profiling.segment_trends, reports_sql.SEGMENT_TRENDS_SQL),
 ]
 
 

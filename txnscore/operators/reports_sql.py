@@ -155,3 +155,60 @@ SELECT * FROM (VALUES
   ('decision_known', (SELECT count(dec) FROM d), 0)
 ) t(rule, rows_checked, violations)
 """
+
+PORTFOLIO_CTE = CLEAN_CTE + r"""
+, rfm AS (
+  SELECT customer_id,
+    CASE WHEN max(event_time) IS NULL THEN NULL ELSE greatest(CAST(floor(
+      (epoch_us(TIMESTAMP '2025-12-31 00:00:00') - epoch_us(max(event_time))) / 86400000000.0) AS BIGINT), 0) END AS Recency,
+    count(*) AS Frequency, greatest(coalesce(sum(value), 0.0), 0.01) AS Monetary,
+    coalesce(sum(amount), 0.0) AS TotalTransactionAmount
+  FROM clean GROUP BY customer_id
+), scored AS (
+  SELECT *, CASE WHEN Recency IS NULL THEN NULL ELSE
+      0.4 * least(greatest(Recency, 1), 90) / 90 + 0.3 * (1 - least(greatest(Frequency, 1), 30) / 30)
+      + 0.3 * (1 - least(greatest(Monetary, 10), 10000) / 10000) END AS risk_score
+  FROM rfm
+), portfolio AS (
+  SELECT *, CASE WHEN risk_score < 0.3 THEN 'Low Risk' WHEN risk_score < 0.6 THEN 'Medium Risk'
+                 WHEN risk_score IS NOT NULL THEN 'High Risk' END AS risk_category
+  FROM scored
+)
+"""
+
+PORTFOLIO_KPIS_SQL = "WITH " + PORTFOLIO_CTE + r"""
+SELECT CAST(count(*) AS BIGINT) AS total_customers,
+  CAST(count_if(risk_category = 'High Risk') AS BIGINT) AS high_risk_count,
+  100.0 * count_if(risk_category = 'High Risk') / count(*) AS high_risk_pct,
+  avg(risk_score) AS avg_risk_score, sum(TotalTransactionAmount) AS total_volume
+FROM portfolio
+"""
+
+RISK_DISTRIBUTION_SQL = "WITH " + PORTFOLIO_CTE + r"""
+SELECT risk_category, CAST(count(*) AS BIGINT) AS customers,
+  100.0 * count(*) / (SELECT count(*) FROM portfolio) AS share
+FROM portfolio GROUP BY risk_category
+"""
+
+SEGMENT_PROFILE_SQL = "WITH " + PORTFOLIO_CTE + r"""
+SELECT risk_category, CAST(count(*) AS BIGINT) AS customers, avg(Recency) AS Recency_mean,
+  avg(Frequency) AS Frequency_mean, avg(Monetary) AS Monetary_mean
+FROM portfolio WHERE risk_category IS NOT NULL GROUP BY risk_category
+"""
+
+SEGMENT_TRENDS_SQL = "WITH " + PORTFOLIO_CTE + r"""
+, l AS (
+  SELECT risk_category, 'Frequency' AS x, CAST(Frequency AS DOUBLE) AS xv, Monetary AS y FROM portfolio
+  WHERE risk_category IS NOT NULL UNION ALL
+  SELECT risk_category, 'Recency', CAST(Recency AS DOUBLE), Monetary FROM portfolio WHERE risk_category IS NOT NULL
+), s AS (
+  SELECT risk_category, x, count(xv) AS points, regr_count(y, xv) AS n, regr_sxx(y, xv) AS sxx,
+    regr_syy(y, xv) AS syy, regr_sxy(y, xv) AS sxy, regr_avgx(y, xv) AS ax, regr_avgy(y, xv) AS ay
+  FROM l GROUP BY 1, 2
+)
+SELECT risk_category, x, CAST(points AS BIGINT) AS points,
+  CASE WHEN n >= 2 AND sxx > 0 THEN sxy / sxx END AS slope,
+  CASE WHEN n >= 2 AND sxx > 0 THEN ay - sxy / sxx * ax END AS intercept,
+  CASE WHEN n >= 2 AND sxx > 0 AND syy > 0 THEN sxy * sxy / (sxx * syy) END AS r2
+FROM s
+"""
