@@ -48,6 +48,12 @@ def duck(data_dir: str):
     return con
 
 
+def _holds_dates(col) -> bool:
+    import datetime as dt
+    sample = col.dropna().head(5)
+    return len(sample) > 0 and all(isinstance(v, (dt.date, dt.datetime)) for v in sample)
+
+
 def assert_same_rows(spark_df, duck_df, rtol: float = 1e-9, atol: float = 1e-9):
     """Order-insensitive equality of a Spark result and a pandas/DuckDB result; numbers
     are compared with a tolerance, everything else exactly."""
@@ -64,8 +70,13 @@ def assert_same_rows(spark_df, duck_df, rtol: float = 1e-9, atol: float = 1e-9):
         for c in cols:
             if c in num:
                 df[c] = df[c].astype("float64")
-            elif df[c].dtype.kind == "M" and getattr(df[c].dt, "tz", None) is not None:
-                df[c] = df[c].dt.tz_localize(None)
+            elif df[c].dtype.kind == "M" or _holds_dates(df[c]):
+                t = pd.to_datetime(df[c])
+                if getattr(t.dt, "tz", None) is not None:
+                    t = t.dt.tz_localize(None)
+                df[c] = t
+            if c not in num:
+                df[c] = df[c].astype(object).where(df[c].notna(), None)
         key = pd.DataFrame({c: (df[c].round(4).astype(str) if c in num else df[c].astype(str)) for c in cols})
         order = key.sort_values(cols).index
         return df.loc[order].reset_index(drop=True)

@@ -55,6 +55,14 @@ CASES = [
     (profiling.risk_distribution, reports_sql.RISK_DISTRIBUTION_SQL),
     (profiling.segment_profile, reports_sql.SEGMENT_PROFILE_SQL),
     (profiling.segment_trends, reports_sql.SEGMENT_TRENDS_SQL),
+    (transactions.calendar_columns, reports_sql.CALENDAR_COLUMNS_SQL),
+    (profiling.volume_by_hour, reports_sql.VOLUME_BY_HOUR_SQL),
+    (profiling.volume_by_day, reports_sql.VOLUME_BY_DAY_SQL),
+    (profiling.fraud_by_hour, reports_sql.FRAUD_BY_HOUR_SQL),
+    (transactions.heuristic_risk, reports_sql.HEURISTIC_RISK_SQL),
+    (transactions.driver_flags, reports_sql.DRIVER_FLAGS_SQL),
+    (scores.batch_summary, reports_sql.BATCH_SUMMARY_SQL),
+    (scores.portfolio_roi, reports_sql.PORTFOLIO_ROI_SQL),
 ]
 
 

@@ -212,3 +212,86 @@ SELECT risk_category, x, CAST(points AS BIGINT) AS points,
   CASE WHEN n >= 2 AND sxx > 0 AND syy > 0 THEN sxy * sxy / (sxx * syy) END AS r2
 FROM s
 """
+
+CALENDAR_COLUMNS_SQL = "WITH " + CLEAN_CTE + r"""
+SELECT transaction_id, customer_id, event_time, CAST(hour(event_time) AS INT) AS hour,
+  CAST(day(event_time) AS INT) AS day, CAST(month(event_time) AS INT) AS month,
+  CAST(year(event_time) AS INT) AS year, CAST(isodow(event_time) - 1 AS INT) AS weekday,
+  CAST(week(event_time) AS INT) AS week, CAST(event_time AS DATE) AS date
+FROM clean
+"""
+
+VOLUME_BY_HOUR_SQL = "WITH " + CLEAN_CTE + r"""
+SELECT CAST(hour(event_time) AS INT) AS hour, CAST(count(*) AS BIGINT) AS transactions
+FROM clean WHERE event_time IS NOT NULL GROUP BY 1
+"""
+
+VOLUME_BY_DAY_SQL = "WITH " + CLEAN_CTE + r"""
+SELECT CAST(day(event_time) AS INT) AS day, CAST(count(*) AS BIGINT) AS transactions
+FROM clean WHERE event_time IS NOT NULL GROUP BY 1
+"""
+
+FRAUD_BY_HOUR_SQL = "WITH " + CLEAN_CTE + r"""
+SELECT CAST(hour(event_time) AS INT) AS hour, CAST(count(*) AS BIGINT) AS fraud_count
+FROM clean WHERE event_time IS NOT NULL AND fraud_result = 1 GROUP BY 1
+"""
+
+HEURISTIC_RISK_SQL = "WITH " + PORTFOLIO_CTE + r"""
+SELECT customer_id, Recency, CAST(Frequency AS BIGINT) AS Frequency, Monetary, risk_score FROM scored
+"""
+
+DRIVER_FLAGS_SQL = "WITH " + PORTFOLIO_CTE + r"""
+SELECT customer_id,
+  CASE WHEN Recency IS NULL THEN NULL WHEN Recency < 30 THEN 'good' WHEN Recency < 60 THEN 'warning' ELSE 'bad' END AS recency_flag,
+  CASE WHEN Frequency > 10 THEN 'good' WHEN Frequency > 5 THEN 'warning' ELSE 'bad' END AS frequency_flag,
+  CASE WHEN Monetary > 500 THEN 'good' WHEN Monetary > 200 THEN 'warning' ELSE 'bad' END AS monetary_flag
+FROM rfm
+"""
+
+BATCH_SUMMARY_SQL = r"""
+WITH s AS (
+  SELECT DISTINCT ON (score_id) risk_probability AS p FROM risk_scores
+  WHERE split = 'live' AND risk_probability IS NOT NULL AND NOT isnan(risk_probability)
+)
+SELECT CAST(count(*) AS BIGINT) AS total_customers, CAST(count_if(p >= 0.5) AS BIGINT) AS high_risk_count,
+  avg(round_even(least(greatest(600 + 20 / ln(2) * ln((1 - least(greatest(p, 1e-10), 1 - 1e-10))
+      / least(greatest(p, 1e-10), 1 - 1e-10) / 50), 300), 850), 0)) AS avg_credit_score
+FROM s
+"""
+
+PORTFOLIO_ROI_SQL = r"""
+SELECT scenario_id, scenario_name, loan_volume * avg_loan_size AS total_loans,
+  loan_volume * avg_loan_size * interest_rate AS revenue,
+  loan_volume * avg_loan_size * (interest_rate - default_rate) AS profit_without,
+  loan_volume * avg_loan_size * interest_rate
+    - (loan_volume * avg_loan_size * default_rate - loan_volume * avg_loan_size * default_rate * 0.8 * model_accuracy) AS profit_with,
+  loan_volume * avg_loan_size * default_rate * 0.8 * model_accuracy AS prevented,
+  CASE WHEN loan_volume * avg_loan_size * (interest_rate - default_rate) <> 0 THEN
+    100.0 * (loan_volume * avg_loan_size * default_rate * 0.8 * model_accuracy)
+      / (loan_volume * avg_loan_size * interest_rate - loan_volume * avg_loan_size * default_rate) END AS improvement_pct
+FROM roi_scenarios
+"""
+
+TARGET_ENCODE_SQL = "WITH " + CLEAN_CTE + r"""
+, l AS (
+  SELECT unnest(['product_category', 'provider_id', 'channel_id']) AS column_name,
+         unnest([coalesce(product_category, 'missing'), coalesce(provider_id, 'missing'),
+                 coalesce(channel_id, 'missing')]) AS category, fraud_result FROM clean
+), g AS (SELECT column_name, category, count(*) AS n, avg(fraud_result) AS m FROM l GROUP BY 1, 2),
+p AS (SELECT avg(fraud_result) AS prior FROM clean)
+SELECT column_name, category, CAST(n AS BIGINT) AS n, m AS category_mean,
+  1 / (1 + exp(-(n - 20) / 10.0)) AS weight,
+  1 / (1 + exp(-(n - 20) / 10.0)) * m + (1 - 1 / (1 + exp(-(n - 20) / 10.0))) * prior AS encoding
+FROM g, p
+"""
+
+STANDARDIZE_SQL = "WITH " + PORTFOLIO_CTE + r"""
+, lg AS (SELECT customer_id, ln(1 + Recency) AS r, ln(1 + Frequency) AS f, ln(1 + Monetary) AS m FROM rfm),
+st AS (SELECT avg(r) AS ar, stddev_pop(r) AS sr, avg(f) AS af, stddev_pop(f) AS sf, avg(m) AS am,
+              stddev_pop(m) AS sm FROM lg)
+SELECT customer_id,
+  CASE WHEN r IS NULL THEN NULL WHEN sr > 0 THEN (r - ar) / sr ELSE 0.0 END AS Recency_log_z,
+  CASE WHEN f IS NULL THEN NULL WHEN sf > 0 THEN (f - af) / sf ELSE 0.0 END AS Frequency_log_z,
+  CASE WHEN m IS NULL THEN NULL WHEN sm > 0 THEN (m - am) / sm ELSE 0.0 END AS Monetary_log_z
+FROM lg, st
+"""
