@@ -6,7 +6,7 @@ import pytest
 
 from conftest import assert_same_rows, duck
 from txnscore.operators import decisions_sql, evaluation_sql, profiling_sql, reports_sql
-from txnscore.plans import explanations, profiling, scores, transactions
+from txnscore.plans import encoding, explanations, labels, profiling, scores, transactions
 
 CASES = [
     (scores.credit_scores, decisions_sql.CREDIT_SCORES_SQL),
@@ -63,6 +63,8 @@ CASES = [
     (transactions.driver_flags, reports_sql.DRIVER_FLAGS_SQL),
     (scores.batch_summary, reports_sql.BATCH_SUMMARY_SQL),
     (scores.portfolio_roi, reports_sql.PORTFOLIO_ROI_SQL),
+    (encoding.target_encode, reports_sql.TARGET_ENCODE_SQL),
+    (labels.standardize, reports_sql.STANDARDIZE_SQL),
 ]
 
 
