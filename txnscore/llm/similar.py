@@ -22,8 +22,8 @@ from txnscore.llm.text import chunks, mix
 from txnscore.session import checkpointed
 
 EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
-BLOCK_ITEMS = 1000
-COLUMNS_AT_ONCE = 4096
+BLOCK_ITEMS = 500
+COLUMNS_AT_ONCE = 1024
 
 
 def signatures(sets: list[np.ndarray], bins: int) -> np.ndarray:
