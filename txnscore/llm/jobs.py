@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from txnscore.llm.documents import near_duplicates
 from txnscore.llm.lines import deduplicate_lines
+from txnscore.llm.packing import TOKENIZER, pack_documents
+from txnscore.llm.repeats import remove_repeats
+from txnscore.llm.sharding import shard_documents
+from txnscore.llm.toxicity import toxicity_scores
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -20,3 +27,24 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every document, by three-word shingles and a similarity of 0.85."""
     return near_duplicates(table(spark, data_dir, "documents"), shingle_words=3, percent=85)
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document, learnt from the labelled documents outside the held-out part."""
+    return toxicity_scores(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in 40 shards along a Hilbert curve over source, language and length."""
+    return shard_documents(table(spark, data_dir, "documents"), shards=40)
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's token pieces placed in training sequences; TOKENIZER_DIR names the tokenizer folder."""
+    return pack_documents(table(spark, data_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
+
+
+def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word counts and a digest of every document after repeated passages are removed."""
+    kept = remove_repeats(table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
