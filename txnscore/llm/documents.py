@@ -55,3 +55,9 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     empty = rows.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
     return component.union(empty).withColumn(
         "kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)))
+
+
+def without_near_duplicates(documents: DataFrame) -> DataFrame:
+    """``documents`` with one document of each near-duplicate group, the one with the smallest doc_id."""
+    copies = near_duplicates(documents).where("doc_id <> component_id").select(F.col("doc_id").alias("_copy"))
+    return documents.join(copies, documents["doc_id"] == copies["_copy"], "left_anti")

@@ -7,13 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnscore.llm.contamination import contaminated
 from txnscore.llm.documents import near_duplicates
+from txnscore.llm.hosts import Rule, judge_pages
 from txnscore.llm.lines import deduplicate_lines
+from txnscore.llm.neighbours import nearest_neighbours
 from txnscore.llm.packing import TOKENIZER, pack_documents
+from txnscore.llm.personal import as_text, count_of, personal_data
 from txnscore.llm.repeats import remove_repeats
 from txnscore.llm.sharding import shard_documents
 from txnscore.llm.toxicity import toxicity_scores
 
+URL_RULES = [Rule("allow", "com"), Rule("block", "example.com", "/en/"), Rule("allow", "www.example.com", "/en/"),
+             Rule("block", "net", "/es/"), Rule("block", "net", "/fr/")]
+
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -48,3 +55,25 @@ def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> D
     """Word counts and a digest of every document after repeated passages are removed."""
     kept = remove_repeats(table(spark, data_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every benchmark item that stands in a document."""
+    return contaminated(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth embedding."""
+    return nearest_neighbours(table(spark, data_dir, "embeddings"), every=50, k=5)
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts, digest and places of the personal data in every document."""
+    found = personal_data(table(spark, data_dir, "documents"))
+    counts = [count_of("base", kind).alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")]
+    return found.select("doc_id", *counts, F.sha2(as_text("base"), 256).alias("base_sha256"), as_text("spans").alias("spans"))
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every crawled page."""
+    return judge_pages(table(spark, data_dir, "pages"), URL_RULES)

@@ -19,7 +19,7 @@ SLICE_PIECES = 4000
 ISLANDS, EPOCHS = 3, 2
 POPULATION, GENERATIONS = 4, 12
 WELL_FILLED = 0.995
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 700_000
 _tokenizers: dict = {}
 
 

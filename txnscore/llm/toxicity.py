@@ -20,7 +20,8 @@ STEPS = 150
 LEARNING_RATE = 0.05
 DECAY = 3e-5
 LEAST_TEXTS = 3
-SAMPLE_PER_CLASS = 3000
+SAMPLE_PER_CLASS = 1500
+WORDS_AT_ONCE = 20_000
 SPACES = str.maketrans("\t\n\v\f\r", "     ")
 
 
@@ -104,26 +105,29 @@ def train(texts: list[str], toxic: np.ndarray) -> Model:
     bias = float(np.log(share / (1 - share)))
     if not len(toxic) or toxic.min() == toxic.max():
         return Model(np.zeros(BUCKETS, dtype=np.float32), bias if len(toxic) else -5.0)
-    split = [x.translate(SPACES).split(" ") for x in texts]
-    split = [[w for w in x if w] for x in split]
     known: dict[str, int] = {}
-    code = np.array([known.setdefault(w, len(known)) for x in split for w in x], dtype=np.int64)
-    first = np.concatenate([[0], np.cumsum([len(x) for x in split])])
-    grams, whole, starts, _, _ = subwords([*known])
-    bucket, word = [whole], [np.arange(len(known))]
-    for ids, inside in grams:
-        at = np.flatnonzero(inside)
-        owner = np.searchsorted(starts, at + 1, side="right") - 1
-        bucket.append(ids[at])
-        word.append(owner)
+    code = [np.fromiter((known.setdefault(w, len(known)) for w in x.translate(SPACES).split(" ") if w), np.int32)
+            for x in texts]
+    first = np.concatenate([[0], np.cumsum([len(x) for x in code])])
+    code = np.concatenate(code)
+    bucket, word, names = [], [], [*known]
+    for at in range(0, len(names), WORDS_AT_ONCE):
+        grams, whole, starts, _, _ = subwords(names[at:at + WORDS_AT_ONCE])
+        bucket.append(whole.astype(np.int32))
+        word.append(np.arange(at, at + len(whole), dtype=np.int32))
+        for ids, inside in grams:
+            begin = np.flatnonzero(inside)
+            bucket.append(ids[begin].astype(np.int32))
+            word.append((np.searchsorted(starts, begin + 1, side="right") - 1 + at).astype(np.int32))
     bucket, word = np.concatenate(bucket), np.concatenate(word)
     size = np.bincount(word, minlength=len(known))
     # an n-gram seen in a text or two says more about those texts than about toxicity
-    pairs = np.unique(code * len(texts) + np.repeat(np.arange(len(texts)), np.diff(first)))
+    pairs = np.unique(code.astype(np.int64) * len(texts) + np.repeat(np.arange(len(texts)), np.diff(first)))
     spread = np.bincount(bucket, np.bincount(pairs // len(texts), minlength=len(known))[word], BUCKETS)
     common = spread[bucket] >= LEAST_TEXTS
     bucket, word = bucket[common], word[common]
-    used, bucket = np.unique(bucket, return_inverse=True)
+    used = np.flatnonzero(np.bincount(bucket, minlength=BUCKETS))
+    bucket = np.searchsorted(used, bucket).astype(np.int32)
     random = np.random.default_rng(7)
     embedding = random.normal(0, 0.1, (len(used), DIMENSIONS))
     weights = random.normal(0, 0.1, (DIMENSIONS, 2))
@@ -191,3 +195,16 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame, per_class: int = SA
     return scored.mapInArrow(score, "doc_id long, score double").select(
         "doc_id", F.coalesce(held_out("doc_id"), F.lit(False)).alias("held_out"), "score",
         (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def without_toxic(documents: DataFrame, labels: DataFrame, threshold: float = 0.7) -> DataFrame:
+    """``documents`` without those whose score reaches ``threshold``; all columns and other rows stay."""
+    spark = documents.sparkSession
+    ship_package(spark)
+    model = spark.sparkContext.broadcast(fit(documents, labels))
+
+    def keep(batches):
+        for rows, texts in chunks(batches):
+            yield rows.filter(pa.array(model.value.scores([x.decode("utf-8", "replace") for x in texts]) < threshold))
+
+    return documents.mapInArrow(keep, documents.schema)
