@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnscore.llm.similar import band_keys, signatures, similar_components
+from txnscore.llm.similar import band_keys, signatures, similar_components, stars
 from txnscore.llm.text import chunks, mix, word_sets
 from txnscore.session import checkpointed, ship_package
 
@@ -34,7 +34,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
         for rows, texts in chunks(batches):
             sets = word_sets(texts, shingle_words)
             sizes = np.array([len(s) for s in sets])
-            keys = band_keys(signatures(sets, BINS), BANDS, ROWS)
+            keys = band_keys(signatures(np.concatenate(sets), sizes, BINS), BANDS, ROWS)
             digest = np.array([[s.sum(dtype=np.uint64), mix(s ^ np.uint64(BINS)).sum(dtype=np.uint64)] for s in sets],
                               dtype=np.uint64).view(np.int64)
             yield pa.RecordBatch.from_arrays(
@@ -45,7 +45,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     rows = checkpointed(source.mapInArrow(profile, "doc_id long, n_shingles long, d1 long, d2 long, bands array<long>"))
     sets = checkpointed(rows.where("n_shingles > 0 and doc_id is not null").groupBy("d1", "d2")
                         .agg(F.min("doc_id").alias("id"), F.any_value("bands").alias("bands")))
-    linked = similar_components(sets.select("id", "bands"),
+    linked = similar_components(stars(sets.select("id", "bands")),
                                 lambda found: source.withColumnRenamed("doc_id", "id").join(found, "id"),
                                 lambda texts: word_sets(texts, shingle_words), percent)
     least = linked.join(linked.groupBy("component").agg(F.min("id").alias("least")), "component").select("id", "least")

@@ -1,64 +1,112 @@
-"""Fuzzy line deduplication by MinHash over character shingles."""
+"""Fuzzy line deduplication by MinHash over short runs of characters."""
 
 from __future__ import annotations
 
+from hashlib import blake2b
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from txnscore.llm.filters import bit_filter, may_hold
 from txnscore.llm.similar import band_keys, signatures, similar_components
-from txnscore.llm.text import character_sets, chunks, mix
+from txnscore.llm.text import chunks, mix
 from txnscore.session import checkpointed, ship_package
 
-SHINGLE_CHARACTERS, PERCENT = 8, 80
-BINS, BANDS, ROWS = 64, 12, 5
+SHINGLE_BYTES, PERCENT = 8, 80
+BINS, BANDS, ROWS = 64, 10, 5
+
+
+def plain_lines(texts: list[bytes]) -> tuple[list[bytes], np.ndarray]:
+    """The lines of all texts in a form to compare, and how many each text has: white-space runs are one
+    space, A-Z is lower-cased."""
+    split = [x.lower().split(b"\n") for x in texts]
+    return [b" ".join(y.split()) for x in split for y in x], np.array([len(x) for x in split], dtype=np.int64)
+
+
+def digests(lines: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join([blake2b(x, digest_size=8).digest() for x in lines]), dtype=np.int64)
+
+
+def shingles(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Every run of SHINGLE_BYTES bytes of each line as a number, and their count per line; a shorter line is one."""
+    pad = SHINGLE_BYTES - 1
+    data = (b"\0" * pad).join(lines) + b"\0" * (2 * SHINGLE_BYTES)
+    each = np.empty(len(data) - pad, dtype=np.uint64)
+    for k in range(SHINGLE_BYTES):
+        part = each[k::SHINGLE_BYTES]
+        part[:] = np.frombuffer(data, dtype="<u8", count=len(part), offset=k)
+    lengths = np.array([len(x) for x in lines])
+    counts = np.where(lengths > 0, np.maximum(lengths - pad, 1), 0)
+    starts = np.cumsum(lengths + pad) - lengths - pad
+    return each[np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())], counts
+
+
+def line_sets(lines: list[bytes]) -> list[np.ndarray]:
+    values, counts = shingles(lines)
+    return [np.unique(x) for x in np.split(values, np.cumsum(counts)[:-1])] if lines else []
 
 
 def duplicate_lines(documents: DataFrame) -> DataFrame:
     """``(doc_id, line)`` of every line of ``documents(doc_id, text)`` that repeats an earlier one.
 
     ``line`` counts from 0. Lines are cut at ``\\n``; white-space runs count as one space and A-Z is
-    lower-cased. Lines are alike if the exact Jaccard similarity of their character shingles is at
-    least 0.8; of each connected group of lines the first by (doc_id, line) stays. Blank lines never
+    lower-cased. Lines are alike if the exact Jaccard similarity of their shingles of eight UTF-8 bytes is
+    at least 0.8; of each connected group of lines the first by (doc_id, line) stays. Blank lines never
     count as repeated; rows with a null doc_id are left out.
     """
-    ship_package(documents.sparkSession)
+    spark = documents.sparkSession
+    ship_package(spark)
     source = documents.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"),
                                                           F.col("text").cast("string").alias("text"))
 
-    def profile(batches):
+    def bands(batches):
+        for _, texts in chunks(batches):
+            lines = [*{x for x in plain_lines(texts)[0] if x}]
+            if lines:
+                values, counts = shingles(lines)
+                keys = band_keys(signatures(mix(values), counts, BINS), BANDS, ROWS)
+                yield pa.RecordBatch.from_arrays([pa.array(np.repeat(digests(lines), BANDS)), pa.array(keys.reshape(-1))],
+                                                 names=["id", "key"])
+
+    def places(batches):
         for rows, texts in chunks(batches):
-            split = [x.split(b"\n") for x in texts]
-            counts = np.array([len(x) for x in split])
-            sets = character_sets([y for x in split for y in x], SHINGLE_CHARACTERS)
-            keep = np.flatnonzero([len(s) > 0 for s in sets])
-            ids = np.repeat(rows.column("doc_id").to_numpy(), counts)[keep]
-            places = (np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts))[keep]
-            sets = [sets[i] for i in keep]
-            content = np.array([mix(s).sum(dtype=np.uint64) for s in sets], dtype=np.uint64).view(np.int64)
-            keys = band_keys(signatures(sets, BINS), BANDS, ROWS)
+            lines, counts = plain_lines(texts)
+            keep = np.flatnonzero([len(x) > 0 for x in lines])
+            number = np.arange(len(lines)) - np.repeat(np.cumsum(counts) - counts, counts)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(places, pa.int32()), pa.array(content, pa.int64()),
-                 pa.ListArray.from_arrays(np.arange(len(sets) + 1, dtype=np.int32) * BANDS, pa.array(keys.reshape(-1)))],
-                names=["doc_id", "line", "id", "bands"])
+                [rows.column("doc_id").take(pa.array(np.repeat(np.arange(len(texts)), counts)[keep])),
+                 pa.array(number[keep], pa.int32()), pa.array(digests(lines)[keep])], names=["doc_id", "line", "id"])
 
-    lines = checkpointed(source.mapInArrow(profile, "doc_id long, line int, id long, bands array<long>"))
-    place = F.struct("doc_id", "line")
-    sets = checkpointed(lines.groupBy("id").agg(F.min(place).alias("first"), F.any_value("bands").alias("bands")))
+    # one shuffle of the keys, as they outweigh everything else here
+    bucket = Window.partitionBy("key")
+    edges = (source.mapInArrow(bands, "id long, key long")
+             .select("id", F.min("id").over(bucket).alias("first"), F.count("*").over(bucket).alias("n"))
+             .where("n > 1").groupBy("id", "first").agg(F.sum("n").alias("n")))
 
     def fetch(found: DataFrame) -> DataFrame:
-        """The text of each candidate, from the first line that holds it."""
-        places = found.join(sets.select("id", "first.doc_id", "first.line"), "id")
-        every = source.select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("line", "text"))
-        return every.join(places, ["doc_id", "line"])
-
-    linked = similar_components(sets.select("id", "bands"), fetch,
-                                lambda found: character_sets(found, SHINGLE_CHARACTERS), PERCENT)
-    stays = sets.select("id", "first").join(linked, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    first = linked.join(sets, "id").groupBy("component").agg(F.min("first").alias("least"))
-    stays = stays.join(first, "component", "left").select("id", F.coalesce("least", "first").alias("first"))
+        """The text of each candidate; a filter of fixed size keeps nearly all other lines out of the join."""
+        wanted = spark.sparkContext.broadcast(bit_filter(found.select("id")))
+
+        def pick(batches):
+            for _, texts in chunks(batches):
+                lines = [*{x for x in plain_lines(texts)[0] if x}]
+                ids = digests(lines)
+                hit = np.flatnonzero(may_hold(wanted.value, ids.view(np.uint64)))
+                yield pa.RecordBatch.from_arrays([pa.array(ids[hit]), pa.array([lines[i] for i in hit], pa.binary())],
+                                                 names=["id", "text"])
+
+        lines = source.mapInArrow(pick, "id long, text binary").groupBy("id").agg(F.min("text").alias("text"))
+        return lines.join(found, "id")
+
+    linked = similar_components(edges, fetch, line_sets, PERCENT)
+    lines = checkpointed(source.mapInArrow(places, "doc_id long, line int, id long"))
+    first = lines.groupBy("id").agg(F.min(F.struct("doc_id", "line")).alias("first"))
+    stays = checkpointed(first.join(linked, "id", "left").withColumn("component", F.coalesce("component", "id")))
+    least = stays.join(linked.select("component").distinct(), "component").groupBy("component").agg(F.min("first").alias("least"))
+    stays = stays.join(least, "component", "left").select("id", F.coalesce("least", "first").alias("first"))
     return lines.join(stays, "id").where(F.struct("doc_id", "line") != F.col("first")).select("doc_id", "line")
 
 

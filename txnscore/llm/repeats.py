@@ -7,13 +7,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txnscore.llm.filters import bit_filter, may_hold
 from txnscore.llm.text import Words, chunks, runs
 from txnscore.session import ship_package
 
 PASSAGE_WORDS = 50
 PREFIX_WORDS = 25
-FILTER_BITS = 28
-SEGMENT = 1 << 15  # bits of one bitmap of bitmap_construct_agg
 
 
 def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
@@ -54,7 +53,7 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     prefix, and only internal nodes with suffixes of several documents are followed: first those at
     depth PREFIX_WORDS, then those at PASSAGE_WORDS. A node is known by its prefix's hash, so Spark spreads
     nodes over all tasks and even a passage in a third of all documents is counted before it is shuffled.
-    Which short prefixes repeat is kept in a filter of fixed size (2**FILTER_BITS bits); a false match
+    Which short prefixes repeat is kept in a filter of fixed size (see ``filters``); a false match
     there only costs a row in the second step.
     """
     spark = documents.sparkSession
@@ -68,20 +67,12 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
 
     shared = (documents.mapInArrow(prefixes, "doc_id long, prefix long").groupBy("prefix")
               .agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a <> b"))
-    bit = F.col("prefix").bitwiseAND((1 << FILTER_BITS) - 1)
-    bitmaps = (shared.groupBy((bit / SEGMENT).cast("int").alias("segment"))
-               .agg(F.bitmap_construct_agg(F.pmod(bit, F.lit(SEGMENT))).alias("bits")).collect())
-    bits = np.zeros((1 << FILTER_BITS) // 8, dtype=np.uint8)
-    for segment, part in bitmaps:
-        bits[segment * SEGMENT // 8:(segment + 1) * SEGMENT // 8] = np.frombuffer(part, dtype=np.uint8)
-    repeated = spark.sparkContext.broadcast(bits)
+    repeated = spark.sparkContext.broadcast(bit_filter(shared.select("prefix")))
 
     def passages(batches):
-        known = repeated.value
         for rows, texts in chunks(batches):
             text, place, passage, prefix = _suffixes(texts)
-            at = (prefix & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)
-            follow = np.flatnonzero(known[at >> 3] >> (at & 7).astype(np.uint8) & 1)
+            follow = np.flatnonzero(may_hold(repeated.value, prefix))
             yield pa.RecordBatch.from_arrays(
                 [rows.column("doc_id").take(pa.array(text[follow])), pa.array(place[follow], pa.int32()),
                  pa.array(passage[follow].view(np.int64)),

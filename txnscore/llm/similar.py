@@ -26,20 +26,16 @@ BLOCK_ITEMS = 500
 COLUMNS_AT_ONCE = 1024
 
 
-def signatures(sets: list[np.ndarray], bins: int) -> np.ndarray:
+def signatures(values: np.ndarray, sizes: np.ndarray, bins: int) -> np.ndarray:
     """One-permutation MinHash: the smallest hash in each of ``bins`` ranges, empty ranges filled.
 
-    An empty range copies the value of a non-empty one, which it finds by its own fixed sequence of
-    random probes. ``bins`` is a power of two. A set without members keeps empty values.
+    ``values`` holds the hashes of all sets in a row, ``sizes`` the number of each. An empty range copies
+    the value of a non-empty one, which it finds by its own fixed sequence of random probes. ``bins`` is a
+    power of two. A set without members keeps empty values.
     """
-    out = np.full((len(sets), bins), EMPTY, dtype=np.uint64)
-    sizes = np.array([len(s) for s in sets])
-    if not sizes.sum():
-        return out
-    values = np.concatenate(sets)
-    cell = np.repeat(np.arange(len(sets)), sizes) * bins + (values >> np.uint64(65 - bins.bit_length())).astype(np.int64)
-    first = np.flatnonzero(np.diff(cell, prepend=-1))  # sets are sorted, so a range's first value is its smallest
-    out.reshape(-1)[cell[first]] = values[first]
+    out = np.full((len(sizes), bins), EMPTY, dtype=np.uint64)
+    cell = np.repeat(np.arange(len(sizes)) * bins, sizes) + (values >> np.uint64(65 - bins.bit_length())).astype(np.int64)
+    np.minimum.at(out.reshape(-1), cell, values)
     full = out != EMPTY
     found = out.copy()
     rows, cols = np.nonzero(~full & full.any(axis=1)[:, None])
@@ -59,11 +55,20 @@ def band_keys(signature: np.ndarray, bands: int, rows: int) -> np.ndarray:
     return mix(parts.sum(axis=2, dtype=np.uint64)).view(np.int64)
 
 
-def candidate_groups(items: DataFrame) -> DataFrame:
-    """``(id, grp, weight)`` of items that share a bucket; ``items`` has ``id`` and ``bands`` (keys)."""
+def stars(items: DataFrame) -> DataFrame:
+    """``(id, first, n)``: each item's edges to the first item of its buckets, and the items it met there.
+
+    ``items`` has ``id`` and ``bands`` (keys). Buckets are counted before they are joined, so a large one can
+    be split over tasks.
+    """
     rows = items.select("id", F.explode("bands").alias("key"))
     buckets = rows.groupBy("key").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    edges = checkpointed(rows.join(buckets, "key").groupBy("id", "first").agg(F.sum("n").alias("n")))
+    return rows.join(buckets, "key").groupBy("id", "first").agg(F.sum("n").alias("n"))
+
+
+def candidate_groups(edges: DataFrame) -> DataFrame:
+    """``(id, grp, weight)`` of items that ``edges(id, first, n)`` connect."""
+    edges = checkpointed(edges)
     groups = connected_components(edges.select(F.col("id").alias("a"), F.col("first").alias("b")))
     weights = edges.groupBy("id").agg(F.sum("n").alias("weight"))
     return groups.withColumnRenamed("component", "grp").join(weights, "id")
@@ -106,41 +111,28 @@ def _roots(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         left = lower
 
 
-def _array(value: bytes) -> np.ndarray:
-    return np.frombuffer(value, dtype=np.uint64)
-
-
-def similar_components(items: DataFrame, fetch: Callable[[DataFrame], DataFrame],
+def similar_components(edges: DataFrame, fetch: Callable[[DataFrame], DataFrame],
                        sets_of: Callable[[list[bytes]], list[np.ndarray]], percent: int) -> DataFrame:
     """``(id, component)`` of every item that has a link, by exact Jaccard similarity of at least
-    ``percent`` hundredths. ``items`` has ``id`` and ``bands``; ``fetch`` adds each candidate's ``text``
-    to a table with ``id``; ``sets_of`` turns texts into sorted shingle sets."""
-    groups = checkpointed(candidate_groups(items))
-
-    def expand(batches):
-        for rows, found in chunks(batches):
-            yield pa.RecordBatch.from_arrays(
-                [rows.column("id"), rows.column("grp"), rows.column("weight"),
-                 pa.array([s.tobytes() for s in sets_of(found)], pa.binary())], names=["id", "grp", "weight", "items"])
-
-    members = checkpointed(fetch(groups).select("id", "grp", "weight", "text")
-                           .mapInArrow(expand, "id long, grp long, weight long, items binary"))
+    ``percent`` hundredths. ``edges`` are the candidates' stars; ``fetch`` adds each candidate's ``text`` to
+    a table with ``id``; ``sets_of`` turns texts into sorted shingle sets."""
+    groups = checkpointed(candidate_groups(edges))
+    members = checkpointed(fetch(groups).select("id", "grp", "weight", F.col("text").cast("binary").alias("text")))
     hubs = (members.groupBy("grp").agg(F.max(F.struct("weight", "id")).alias("top"), F.count("*").alias("n"))
             .select("grp", F.col("top.id").alias("hub"), "n"))
-    hub_sets = members.select(F.col("id").alias("hub"), F.col("items").alias("hub_items")).join(hubs, "hub")
+    hub_sets = members.select(F.col("id").alias("hub"), F.col("text").alias("hub_text")).join(hubs, "hub")
 
     def against_hub(batches):
-        for rows in batches:
-            mine, theirs = rows.column("items").to_pylist(), rows.column("hub_items").to_pylist()
+        for rows, texts in chunks(batches):
             linked = []
-            for a, b in zip(mine, theirs, strict=True):
-                common = len(np.intersect1d(_array(a), _array(b), assume_unique=True))
-                linked.append(100 * common >= percent * (len(a) // 8 + len(b) // 8 - common))
+            for a, b in zip(sets_of(texts), sets_of(rows.column("hub_text").to_pylist()), strict=True):
+                common = len(np.intersect1d(a, b, assume_unique=True))
+                linked.append(100 * common >= percent * (len(a) + len(b) - common))
             yield pa.RecordBatch.from_arrays([rows.column("id"), rows.column("grp"), rows.column("hub"),
                                               rows.column("n"), pa.array(linked, pa.bool_())],
                                              names=["id", "grp", "hub", "n", "linked"])
 
-    seen = checkpointed(members.join(hub_sets, "grp").select("id", "grp", "hub", "n", "items", "hub_items")
+    seen = checkpointed(members.join(hub_sets, "grp").select("id", "grp", "hub", "n", "text", "hub_text")
                         .mapInArrow(against_hub, "id long, grp long, hub long, n long, linked boolean"))
     star = seen.where("linked and id <> hub").select(F.col("id").alias("a"), F.col("hub").alias("b"))
 
@@ -149,8 +141,8 @@ def similar_components(items: DataFrame, fetch: Callable[[DataFrame], DataFrame]
     blocks = lambda n: F.ceil(F.col(n) / BLOCK_ITEMS).cast("int")
     spread = lambda n: F.pmod(F.xxhash64("id"), blocks(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), blocks(n) - 1))
-    placed = members.select("id", "items").join(seen.join(rest, "grp"), "id")
-    columns = ["grp", "i", "j", "side", "id", "items"]
+    placed = members.select("id", "text").join(seen.join(rest, "grp"), "id")
+    columns = ["grp", "i", "j", "side", "id", "text"]
     sides = (placed.where("not linked").withColumn("i", spread("left")).withColumn("j", every("n"))
              .withColumn("side", F.lit(0)).select(columns)
              .union(placed.withColumn("j", spread("n")).withColumn("i", every("left"))
@@ -159,7 +151,7 @@ def similar_components(items: DataFrame, fetch: Callable[[DataFrame], DataFrame]
     def compare(table):
         side = table.column("side").to_numpy()
         ids = table.column("id").to_numpy()
-        sets = [_array(x) for x in table.column("items").to_pylist()]
+        sets = sets_of(table.column("text").to_pylist())
         a, b = np.flatnonzero(side == 0), np.flatnonzero(side == 1)
         x = y = np.zeros(0, dtype=np.int64)
         if len(a) and len(b):

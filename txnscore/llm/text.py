@@ -106,24 +106,3 @@ def word_sets(texts: list[bytes], size: int) -> list[np.ndarray]:
             out.append(np.zeros(0, dtype=np.uint64))
     return out
 
-
-def character_sets(texts: list[bytes], size: int) -> list[np.ndarray]:
-    """Each text's sorted distinct ``size``-character shingles; runs of white space count as one space
-    and A-Z is lower-cased. A shorter text is one shingle, one without words has none."""
-    out = []
-    plain = [b" ".join(x.split()).decode("utf-8", "replace") for x in texts]
-    points = np.frombuffer("".join(plain).encode("utf-32-le"), dtype=np.uint32)
-    points = np.where((points >= 65) & (points <= 90), points + 32, points)
-    each = mix(points.astype(np.uint64) + _BASE)
-    grams = runs(each, size)
-    at = 0
-    for text in plain:
-        n = len(text)
-        if n >= size:
-            out.append(np.unique(grams[at:at + n - size + 1]))
-        elif n:
-            out.append(span_hashes(each[at:at + n], np.array([0]), np.array([n])))
-        else:
-            out.append(np.zeros(0, dtype=np.uint64))
-        at += n
-    return out
