@@ -22,8 +22,14 @@ BINS, BANDS, ROWS = 64, 10, 5
 def plain_lines(texts: list[bytes]) -> tuple[list[bytes], np.ndarray]:
     """The lines of all texts in a form to compare, and how many each text has: white-space runs are one
     space, A-Z is lower-cased."""
-    split = [x.lower().split(b"\n") for x in texts]
-    return [b" ".join(y.split()) for x in split for y in x], np.array([len(x) for x in split], dtype=np.int64)
+    out, counts = [], []
+    for text in texts:
+        lines = text.lower().split(b"\n")
+        # most texts have single spaces only, and stripping is much faster than splitting
+        plain = not any(mark in text for mark in (b"  ", b"\t", b"\r", b"\v", b"\f"))
+        out += [x.strip() for x in lines] if plain else [b" ".join(x.split()) for x in lines]
+        counts.append(len(lines))
+    return out, np.array(counts, dtype=np.int64)
 
 
 def digests(lines: list[bytes]) -> np.ndarray:

@@ -137,7 +137,7 @@ def similar_components(edges: DataFrame, fetch: Callable[[DataFrame], DataFrame]
     star = seen.where("linked and id <> hub").select(F.col("id").alias("a"), F.col("hub").alias("b"))
 
     # items that do not link to the hub meet every other item of their group, block by block
-    rest = seen.where("not linked").groupBy("grp").agg(F.count("*").alias("left"))
+    rest = seen.where("not linked and n > 2").groupBy("grp").agg(F.count("*").alias("left"))
     blocks = lambda n: F.ceil(F.col(n) / BLOCK_ITEMS).cast("int")
     spread = lambda n: F.pmod(F.xxhash64("id"), blocks(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), blocks(n) - 1))
