@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 # Accepted event-time forms: ISO date and time with an optional fraction of up to six
 # digits and a zone (Z or +HH:MM / -HH:MM), or date and time separated by a space with no
 # zone, which means UTC.
-ISO_ZONED = r"^(\d{4}-\d{2}-\d{2})T(\d{2}:\d{2}:\d{2}(\.\d{1,6})?)(Z|[+-]\d{2}:\d{2})$"
-PLAIN_UTC = r"^(\d{4}-\d{2}-\d{2}) (\d{2}:\d{2}:\d{2})$"
+ISO_ZONED = r"^(\d{4}-\d{2}-\d{2})T(\d{2}:\d{2}:\d{2}(\.\d{1,6})?)(Z|[+-]\d{2}:\d{2})\z"
+PLAIN_UTC = r"^(\d{4}-\d{2}-\d{2}) (\d{2}:\d{2}:\d{2})\z"
 
 # Accepted amount form after trimming white space: optional sign, digits, optional point
 # followed by digits. Leading zeros are allowed.
-DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 _WHITE_SPACE = " \t\n\r\f\v"
 _EPOCH = "1970-01-01 00:00:00"

@@ -25,36 +25,33 @@ from txnscore.plans.labels import build_training_set
 from txnscore.plans.transactions import clean
 from txnscore.session import output_dir
 from txnscore.sources import read_table, write_csv, write_table
+from txnscore.sources.paths import exists, identity
 from txnscore.sources.tables import EXPERIMENT_RUNS_SCHEMA
 
 EXPERIMENT = "credit-scoring"
 
 
-def _key(data_dir: str, *params) -> str:
+def _key(spark: SparkSession, data_dir: str, *params) -> str:
     """Identity of the input tables and parameters: path, size and modification time of
     the tables the models are built from."""
-    parts = [os.path.abspath(data_dir)]
-    for name in ("transactions", "risk_scores"):
-        path = os.path.join(data_dir, f"{name}.parquet")
-        if os.path.exists(path):
-            st = os.stat(path)
-            parts.append(f"{name}:{st.st_size}:{int(st.st_mtime)}")
+    parts = [data_dir.rstrip("/"), *(f"{name}:{identity(spark, os.path.join(data_dir, f'{name}.parquet'))}"
+                                     for name in ("transactions", "risk_scores"))]
     return hashlib.sha1("|".join([*parts, *map(str, params)]).encode()).hexdigest()[:16]
 
 
-def _done(path: str) -> bool:
-    return os.path.exists(os.path.join(path, "_SUCCESS"))
+def _done(spark: SparkSession, path: str) -> bool:
+    return exists(spark, os.path.join(path, "_SUCCESS"))
 
 
 def store_dir(spark: SparkSession, data_dir: str, *params) -> str:
-    return output_dir(spark, "store", _key(data_dir, *params), fresh=False)
+    return output_dir(spark, "store", _key(spark, data_dir, *params), fresh=False)
 
 
 def training_set(spark: SparkSession, data_dir: str, snapshot: str = DEFAULT_SNAPSHOT,
                  rule: str = "min_rank_sum") -> DataFrame:
     """The written training set for this data and parameters (built once)."""
     base = os.path.join(store_dir(spark, data_dir, snapshot, rule), "training_set")
-    if not _done(os.path.join(base, "table")):
+    if not _done(spark, os.path.join(base, "table")):
         build_training_set(spark, data_dir, snapshot, rule, out=base)
     return spark.read.parquet(os.path.join(base, "table"))
 
@@ -99,7 +96,7 @@ def tune_family(spark: SparkSession, data: DataFrame, family: str, n_iter: int =
     With ``cache`` the tuned model and its search record are stored there and reused by
     later jobs on the same data and parameters.
     """
-    if cache and _done(os.path.join(cache, "record")):
+    if cache and _done(spark, os.path.join(cache, "record")):
         rec = json.loads(spark.read.text(os.path.join(cache, "record")).first()[0])
         result = training.SearchResult(family, rec["settings"], rec["cv_auc"], rec["best_index"],
                                        PipelineModel.load(os.path.join(cache, "model")))
@@ -245,7 +242,7 @@ def train_credit_models(spark: SparkSession, data_dir: str, families=training.FA
 def winner(spark: SparkSession, data_dir: str, snapshot: str = DEFAULT_SNAPSHOT):
     """(model, metadata) of the published winner, training all families if needed."""
     base = model_dir(spark, data_dir, snapshot)
-    if not _done(os.path.join(base, "winner")):
+    if not _done(spark, os.path.join(base, "winner")):
         train_credit_models(spark, data_dir, snapshot=snapshot)
     meta = json.loads(spark.read.text(os.path.join(base, "winner")).first()[0])
     return PipelineModel.load(meta["model_path"]), meta

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from txnscore.sources.sinks import write_table
+from txnscore.streaming.common import latest_version, versions
 from txnscore.operators import decisions
 from txnscore.session import output_dir
 from txnscore.sources import read_table, write_json
@@ -109,21 +111,18 @@ def portfolio_roi(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_risk_scores(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
-    """Upsert the live scores into the current-score table at ``table`` (a new table
-    under the output folder when not given) and return the written table."""
-    from txnscore.sources.sinks import write_table
-    import os
+    """Upsert the live scores into the current-score table at ``table`` (a new table under the
+    output folder when not given) and return the whole table as it then stands.
+
+    Each call publishes a new version next to the earlier ones, so batches may come in any order and a
+    reader of an earlier version is not disturbed."""
     new = scores(spark, data_dir)
     target = table or output_dir(spark, "current_risk_scores")
-    existing = None
-    if table and os.path.exists(os.path.join(table, "_SUCCESS")):
-        existing = spark.read.parquet(table)
+    known = versions(spark, target)
+    existing = latest_version(spark, target)
     merged = (portfolio.current_risk_scores(new) if existing is None
               else portfolio.upsert_current_scores(existing, new))
-    # write next to the target and read back, so the input is never overwritten in place
-    version = output_dir(spark, "current_risk_scores_versions") if existing is not None else target
-    write_table(merged, version)
-    return spark.read.parquet(version)
+    return spark.read.parquet(write_table(merged, f"{target}/v={known[-1] + 1 if known else 0}"))
 
 
 def latest_model_run(spark: SparkSession, data_dir: str) -> DataFrame:

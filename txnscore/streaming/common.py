@@ -7,6 +7,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from txnscore.sources.paths import exists, is_folder, names
 from txnscore.sources.tables import SCHEMAS
 
 BATCH_DIR = "batch_id={}"
@@ -14,14 +15,14 @@ BATCH_DIR = "batch_id={}"
 
 def stream_table(spark: SparkSession, data_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream a table: the folder ``<data_dir>/<name>`` if it is one, else the files
-    named ``<name>.parquet`` in ``data_dir``. The declared schema is always used."""
+    """Stream a table: the folder ``<data_dir>/<name>`` or ``<data_dir>/<name>.parquet`` if there is
+    one, else the single file ``<name>.parquet``. The declared schema is always used."""
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    folder = os.path.join(data_dir, name)
-    if os.path.isdir(folder):
-        return reader.parquet(folder)
+    for folder in (os.path.join(data_dir, name), os.path.join(data_dir, f"{name}.parquet")):
+        if is_folder(spark, folder):
+            return reader.parquet(folder)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
 
@@ -35,7 +36,7 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str]
 
 def read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """All rows written by :func:`write_batch`, without the batch id."""
-    if not os.path.isdir(path):
+    if not is_folder(spark, path):
         if schema is None:
             raise FileNotFoundError(path)
         return spark.createDataFrame([], schema)
@@ -55,20 +56,18 @@ def run_until_done(writer, checkpoint: str, available_now: bool = True):
 _VERSION = re.compile(r"^v=(\d+)$")
 
 
-def versions(path: str) -> list[int]:
+def versions(spark: SparkSession, path: str) -> list[int]:
     """Complete versions of a versioned table, ascending."""
-    if not os.path.isdir(path):
-        return []
     out = []
-    for name in os.listdir(path):
+    for name in names(spark, path):
         m = _VERSION.match(name)
-        if m and os.path.exists(os.path.join(path, name, "_SUCCESS")):
+        if m and exists(spark, os.path.join(path, name, "_SUCCESS")):
             out.append(int(m.group(1)))
     return sorted(out)
 
 
 def latest_version(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
-    vs = [v for v in versions(path) if before is None or v < before]
+    vs = [v for v in versions(spark, path) if before is None or v < before]
     if not vs:
         return None
     return spark.read.parquet(os.path.join(path, f"v={vs[-1]}"))
