@@ -78,10 +78,12 @@ def _pool(words: np.ndarray, first: np.ndarray, bias: float):
 
 @dataclass
 class Model:
-    """What each n-gram adds to the log-odds of toxicity (its embedding times the class weights)."""
+    """What each n-gram adds to the log-odds of toxicity (its embedding times the class weights), and the
+    score of a text without words."""
 
     grams: np.ndarray
     bias: float
+    base_rate: float
 
     def scores(self, texts: list[str]) -> np.ndarray:
         grams, whole, starts, ends, first = subwords(texts)
@@ -92,19 +94,20 @@ class Model:
             a, b = np.minimum(starts - 1, len(bucket)), np.minimum(ends - 1, len(bucket))
             total += sums[b] - sums[a]
             count += seen[b] - seen[a]
-        return 1 / (1 + np.exp(-_pool(total / count, first, self.bias)[0]))
+        found = 1 / (1 + np.exp(-_pool(total / count, first, self.bias)[0]))
+        return np.where(np.diff(first) > 0, found, self.base_rate)
 
 
-def train(texts: list[str], toxic: np.ndarray) -> Model:
+def train(texts: list[str], toxic: np.ndarray, base_rate: float | None = None) -> Model:
     """Fit embeddings and softmax weights together, by Adam over all given texts in each step.
 
-    With only one class given, every text gets that class's smoothed share as its score.
+    ``base_rate`` is the share of toxic texts, by default that of the given ones. With only one class
+    given, every text gets the base rate as its score.
     """
     toxic = np.asarray(toxic, dtype=np.float64)
-    share = (toxic.sum() + 1) / (len(toxic) + 2)
-    bias = float(np.log(share / (1 - share)))
+    share = (toxic.sum() + 1) / (len(toxic) + 2) if base_rate is None else base_rate
     if not len(toxic) or toxic.min() == toxic.max():
-        return Model(np.zeros(BUCKETS, dtype=np.float32), bias if len(toxic) else -5.0)
+        return Model(np.zeros(BUCKETS, dtype=np.float32), float(np.log(share / (1 - share))), share)
     known: dict[str, int] = {}
     code = [np.fromiter((known.setdefault(w, len(known)) for w in x.translate(SPACES).split(" ") if w), np.int32)
             for x in texts]
@@ -153,7 +156,7 @@ def train(texts: list[str], toxic: np.ndarray) -> Model:
             value -= LEARNING_RATE * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.999 ** step)) + 1e-7)
     table = np.zeros(BUCKETS, dtype=np.float32)
     table[used] = embedding @ (weights[:, 1] - weights[:, 0])
-    return Model(table, float(offset[1] - offset[0]))
+    return Model(table, float(offset[1] - offset[0]), share)
 
 
 def held_out(doc_id):
@@ -172,7 +175,8 @@ def fit(documents: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLA
     sample = (documents.select("doc_id", F.col("text").cast("string").alias("text"))
               .join(F.broadcast(picked[0].union(picked[1])), F.col("doc_id") == F.col("id"))  # 2 * per_class rows at most
               .select("id", "toxic", "text").toPandas().sort_values(["id", "toxic", "text"]))
-    return train([x or "" for x in sample["text"]], sample["toxic"].to_numpy())
+    known = rows.agg(F.count("*").alias("n"), F.count_if(F.col("toxic") == 1).alias("toxic")).first()
+    return train([x or "" for x in sample["text"]], sample["toxic"].to_numpy(), (known["toxic"] + 0.1) / (known["n"] + 1))
 
 
 def toxicity_scores(documents: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> DataFrame:
