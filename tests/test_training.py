@@ -31,13 +31,18 @@ def test_stratified_split_quotas(spark, small_dir):
 
 
 def test_leaderboard_publish_and_rescore(spark, small_dir):
-    board = models.train_credit_models(spark, small_dir, families=("decision_tree",), n_iter=3)
-    rows = board.collect()
-    assert len(rows) == 1 and rows[0].is_best
-    for c in ("val_roc_auc", "accuracy", "precision", "recall", "f1", "test_roc_auc"):
-        assert 0.0 <= rows[0][c] <= 1.0
-    model, meta = models.winner(spark, small_dir)
-    assert meta["model_name"] == "decision_tree" and len(meta["feature_list"]) == 27
+    rows = {r.model_name: r for r in models.train_credit_models(spark, small_dir).collect()}
+    assert set(rows) == set(training.FAMILIES) and sum(r.is_best for r in rows.values()) == 1
+    for r in rows.values():
+        for c in ("cv_roc_auc", "val_roc_auc", "accuracy", "precision", "recall", "f1"):
+            assert 0.0 <= r[c] <= 1.0
+    _, meta = models.winner(spark, small_dir)
+    assert rows[meta["model_name"]].is_best and len(meta["feature_list"]) == 27
+    small = models.train_credit_models(spark, small_dir, families=("decision_tree",), n_iter=3).collect()
+    assert len(small) == 1 and small[0].is_best
+    assert models.winner(spark, small_dir)[1] == meta      # a smaller search leaves the published winner alone
+    log = spark.read.parquet(models.log_path(spark))
+    assert log.count() == log.select("run_id").distinct().count()
     a = models.predict_risk(spark, small_dir)
     b = models.predict_risk(spark, small_dir)
     diff = a.alias("a").join(b.alias("b"), "customer_id").select(
@@ -46,7 +51,11 @@ def test_leaderboard_publish_and_rescore(spark, small_dir):
     imp = models.model_importance(spark, small_dir)
     assert imp.count() <= 20
     assert sum(r.importance for r in imp.collect()) <= 1.0 + 1e-9
+    name, model = models._tree_model(spark, small_dir, models.DEFAULT_SNAPSHOT)
+    feats = models.training_set(spark, small_dir)
+    a = training.scored(model, feats).withColumnRenamed("probability", "risk_probability")
     attr = models.shap_tree(spark, small_dir)
+    assert attr.first()["model_name"] == name
     tot = attr.groupBy("customer_id").agg((F.first("base_value") + F.sum("shap_value")).alias("t"))
     assert tot.join(a, "customer_id").select(F.max(F.abs(F.col("t") - F.col("risk_probability")))).first()[0] < 1e-9
 
@@ -55,7 +64,6 @@ def test_stream_decisions_equal_batch(spark, small_dir):
     """Online scoring of the request feed equals the same computation in batch."""
     from txnscore.operators import decisions, requests
     from txnscore.streaming import jobs
-    models.train_credit_models(spark, small_dir, families=("decision_tree",), n_iter=3)
     model, meta = models.winner(spark, small_dir)
     streamed = jobs.stream_decisions(spark, small_dir)
     reqs = spark.read.parquet(f"{small_dir}/api_requests.parquet")
@@ -68,3 +76,10 @@ def test_stream_decisions_equal_batch(spark, small_dir):
         income="monthly_income", keep=["request_id", "item_index", "customer_id"])
     cols = ["request_id", "item_index", "customer_id", *decisions.DECISION_COLUMNS]
     assert sorted(streamed.select(*cols).collect()) == sorted(batch.select(*cols).collect())
+
+
+@pytest.mark.parametrize("family", training.FAMILIES)
+def test_each_family_ranks_held_out_customers(spark, mid_dir, family):
+    pred = models.train_family(spark, mid_dir, family)
+    labels = models.training_set(spark, mid_dir).select("customer_id", "is_high_risk")
+    assert training.auc_of(pred.join(labels, "customer_id")) >= 0.85

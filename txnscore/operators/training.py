@@ -1,44 +1,31 @@
-"""Classifier training with MLlib: grids, seeded random search, stratified folds.
+"""Classifier training: grids, seeded random search, stratified folds.
 
-Six families are tuned the same way: a seeded sample of settings from the family's grid
-is scored by mean 3-fold ROC AUC on the training split, and the best is refitted on the
-whole split. Folds are stratified by class from a seeded hash rank. Each fit is a
-distributed MLlib job; the fits of one search run concurrently from a thread pool, which
-only schedules jobs on the same session.
-
-Logistic regression stops at a relative loss change of 1e-4 or 1000 iterations, the
-usual defaults of liblinear-style solvers; on separable data tighter tolerances only
-grow the weights.
-
-MLlib stand-ins: extreme gradient boosting is ``GBTClassifier`` with row and column
-subsampling, and leaf-wise boosting is a weighted ``GBTClassifier`` whose depth is capped
-at ``ceil(log2(leaves))``. Unlimited depth is MLlib's maximum, 30.
+Six families are tuned the same way: a seeded sample of settings from the family's grid is scored by mean
+3-fold ROC AUC on the training split, and the best is refitted on the whole split. Every fit is one Spark
+task, so all settings and folds of a search run side by side on the cluster. A fit sees at most
+``fit_rows`` labelled customers, drawn by seeded hash with their share of each class; scoring and
+evaluation cover all rows.
 """
 
 from __future__ import annotations
 
 import itertools
-import math
 import random
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
-
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import (
-    DecisionTreeClassifier, GBTClassifier, LogisticRegression, RandomForestClassifier,
-)
-from pyspark.ml.feature import Imputer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnscore.functions.ranking import hash_bucket, row_rank
+from txnscore.operators.classifiers import Classifier, auc, fit_classifier
 from txnscore.operators.evaluation import auc_table, confusion_counts, metrics_from_counts
 from txnscore.operators.features import FEATURE_COLUMNS
+from txnscore.session import ship_package
 
 LABEL = "is_high_risk"
-WEIGHT = "_weight"
-MAX_DEPTH = 30
+FIT_ROWS = 100_000      # 27 features of this many customers take about 22 MB
 
 # Hyper-parameter grids of the six families.
 GRIDS = {
@@ -79,57 +66,6 @@ def params_text(setting: dict) -> dict[str, str]:
     return {k: str(v) for k, v in setting.items()}
 
 
-def estimator(family: str, setting: dict, n_train: int, seed: int = 42):
-    """The MLlib classifier for a family and setting."""
-    common = dict(featuresCol="features", labelCol=LABEL)
-    if family in WEIGHTED:
-        common["weightCol"] = WEIGHT
-    depth = setting.get("max_depth")
-    depth = MAX_DEPTH if depth is None else depth
-    if family == "logistic_regression":
-        return LogisticRegression(regParam=1.0 / (setting["C"] * max(n_train, 1)),
-                                  elasticNetParam=1.0 if setting["penalty"] == "l1" else 0.0,
-                                  maxIter=1000, tol=1e-4, **common)
-    if family == "decision_tree":
-        return DecisionTreeClassifier(maxDepth=depth, minInstancesPerNode=setting["min_samples_leaf"],
-                                      seed=seed, **common)
-    if family == "random_forest":
-        return RandomForestClassifier(numTrees=setting["n_estimators"], maxDepth=depth,
-                                      minInstancesPerNode=setting["min_samples_leaf"],
-                                      featureSubsetStrategy="sqrt", seed=seed, **common)
-    if family == "gradient_boosting":
-        return GBTClassifier(maxIter=setting["n_estimators"], stepSize=setting["learning_rate"],
-                             maxDepth=depth, seed=seed, **common)
-    if family == "xgboost":
-        return GBTClassifier(maxIter=setting["n_estimators"], stepSize=setting["learning_rate"],
-                             maxDepth=depth, subsamplingRate=setting["subsample"],
-                             featureSubsetStrategy=str(setting["colsample_bytree"]), seed=seed, **common)
-    if family == "lightgbm":
-        leaf_depth = math.ceil(math.log2(setting["num_leaves"]))
-        d = leaf_depth if setting.get("max_depth") is None else min(setting["max_depth"], leaf_depth)
-        return GBTClassifier(maxIter=setting["n_estimators"], stepSize=setting["learning_rate"],
-                             maxDepth=d, subsamplingRate=setting["subsample"], seed=seed, **common)
-    raise ValueError(f"unknown family {family}")
-
-
-def model_pipeline(family: str, setting: dict, n_train: int, features=FEATURE_COLUMNS,
-                   seed: int = 42) -> Pipeline:
-    """Median imputation (training medians are stored in the model), assembly, model."""
-    filled = [f"_f_{c}" for c in features]
-    return Pipeline(stages=[
-        Imputer(inputCols=list(features), outputCols=filled, strategy="median"),
-        VectorAssembler(inputCols=filled, outputCol="features", handleInvalid="keep"),
-        estimator(family, setting, n_train, seed)])
-
-
-def with_balanced_weights(df: DataFrame) -> DataFrame:
-    """Row weight n / (classes x class rows), from the rows given."""
-    counts = df.groupBy(LABEL).agg(F.count(F.lit(1)).alias("_cn"))
-    total = counts.agg(F.sum("_cn").alias("_n"), F.count(F.lit(1)).alias("_k"))
-    w = counts.crossJoin(total).select(LABEL, (F.col("_n") / (F.col("_k") * F.col("_cn"))).alias(WEIGHT))
-    return df.join(F.broadcast(w), LABEL)
-
-
 def stratified_folds(df: DataFrame, k: int = 3, seed: int = 42, key: str = "customer_id") -> DataFrame:
     """Add ``_fold`` in 0..k-1: each class is dealt round-robin in seeded hash order."""
     h = F.xxhash64(F.lit(seed + 1), F.col(key))
@@ -137,24 +73,19 @@ def stratified_folds(df: DataFrame, k: int = 3, seed: int = 42, key: str = "cust
     return ranked.withColumn("_fold", (F.col("_rank") % k).cast("int")).drop("_h", "_rank", "_group_rows")
 
 
-def scored(model: PipelineModel, df: DataFrame, keep=("customer_id",)) -> DataFrame:
+def scored(model: Classifier, df: DataFrame, keep=("customer_id",)) -> DataFrame:
     """Class-1 probability and predicted class (probability >= 0.5)."""
-    out = model.transform(df)
-    p = vector_to_array("probability")[1]
-    return out.select(*keep, *([LABEL] if LABEL in df.columns else []),
-                      p.alias("probability"), (p >= 0.5).cast("int").alias("prediction"))
-
-
-ROWS_PER_PARTITION = 50_000
+    ship_package(df.sparkSession)
+    shared = df.sparkSession.sparkContext.broadcast(model)
 
+    @F.pandas_udf("double")
+    def probability(rows: pd.Series) -> pd.Series:
+        x = np.array(rows.tolist(), dtype=float).reshape(len(rows), len(shared.value.features))
+        return pd.Series(shared.value.probability(x))
 
-def sized(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
-    """Coalesce to about one partition per ``rows_per_partition`` rows. Iterative
-    learners run one job per iteration, so tiny partitions cost more in scheduling than
-    they save; large inputs keep proportionally many partitions."""
-    n = df.count()
-    parts = max(1, min(df.rdd.getNumPartitions(), math.ceil(n / rows_per_partition)))
-    return df.coalesce(parts)
+    inputs = F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(float("nan"))) for c in model.features])
+    out = df.select(*keep, *([LABEL] if LABEL in df.columns else []), probability(inputs).alias("probability"))
+    return out.withColumn("prediction", (F.col("probability") >= 0.5).cast("int"))
 
 
 def auc_of(pred: DataFrame) -> float | None:
@@ -169,8 +100,7 @@ class SearchResult:
     settings: list[dict]
     cv_auc: list[float | None]
     best_index: int
-    model: PipelineModel
-    log: list[dict] = field(default_factory=list)
+    model: Classifier
 
     @property
     def best_setting(self) -> dict:
@@ -181,38 +111,52 @@ class SearchResult:
         return self.cv_auc[self.best_index]
 
 
-def random_search(train: DataFrame, family: str, n_iter: int = 10, folds: int = 3,
-                  seed: int = 42, parallelism: int = 8, features=FEATURE_COLUMNS) -> SearchResult:
-    """Score sampled settings by mean held-out-fold AUC and refit the best on all of
-    ``train``. The input is persisted for the duration of the search."""
+def _fit_in_tasks(spark: SparkSession, count: int, fit, schema: str) -> list:
+    """Results of ``fit(0)`` to ``fit(count - 1)``, each computed by a task of its own."""
+    def run(batches):
+        for batch in batches:
+            for job in batch["id"]:
+                yield pd.DataFrame([fit(int(job))])
+
+    return spark.range(0, count, 1, count).mapInPandas(run, schema).collect()
+
+
+def random_search(train: DataFrame, family: str, n_iter: int = 10, folds: int = 3, seed: int = 42,
+                  features=FEATURE_COLUMNS, fit_rows: int = FIT_ROWS) -> SearchResult:
+    """Score sampled settings by mean held-out-fold AUC and refit the best on all folds (lowest index on ties).
+
+    A setting that has a fold without both classes has no AUC; an empty table raises ValueError."""
+    spark = train.sparkSession
+    ship_package(spark)
     settings = sample_settings(family, n_iter, seed)
-    data = sized(stratified_folds(train, folds, seed)).persist()
-    fold_parts = []
-    for f in range(folds):
-        fit_part = data.where(F.col("_fold") != f)
-        if family in WEIGHTED:
-            fit_part = with_balanced_weights(fit_part)
-        fold_parts.append((fit_part, data.where(F.col("_fold") == f)))
-    n_fit = [part[0].count() for part in fold_parts]
-
-    def run(job):
-        i, f = job
-        fit_part, held = fold_parts[f]
-        model = model_pipeline(family, settings[i], n_fit[f], features, seed).fit(fit_part)
-        return i, f, auc_of(scored(model, held))
-
-    jobs = [(i, f) for i in range(len(settings)) for f in range(folds)]
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        results = list(pool.map(run, jobs))
-    per = {}
-    for i, f, auc in results:
-        per.setdefault(i, []).append(auc)
-    cv = [None if any(a is None for a in per[i]) else sum(per[i]) / len(per[i])
-          for i in range(len(settings))]
-    best = max(range(len(settings)), key=lambda i: (cv[i] if cv[i] is not None else -1.0, -i))
-    full = with_balanced_weights(data) if family in WEIGHTED else data
-    model = model_pipeline(family, settings[best], data.count(), features, seed).fit(full)
-    data.unpersist()
+    names, balanced = list(features), family in WEIGHTED
+    drawn = (stratified_folds(train, folds, seed)
+             .orderBy(F.xxhash64(F.lit(seed + 1), F.col("customer_id")), "customer_id").limit(fit_rows)
+             .select(*[F.col(c).cast("double").alias(c) for c in names], LABEL, "_fold").toPandas())
+    if drawn.empty:
+        raise ValueError("no customers to train on")
+    table = spark.sparkContext.broadcast((drawn[names].to_numpy(dtype=float), drawn[LABEL].to_numpy(dtype=np.int64),
+                                          drawn["_fold"].to_numpy()))
+
+    def fold_auc(job: int) -> dict:
+        x, y, fold = table.value
+        held = fold == job % folds
+        if held.all() or not held.any():
+            return {"job": job, "auc": None}
+        model = fit_classifier(family, settings[job // folds], names, x[~held], y[~held], balanced, seed)
+        return {"job": job, "auc": auc(y[held], model.probability(x[held]))}
+
+    by_job = {r["job"]: r["auc"] for r in _fit_in_tasks(spark, len(settings) * folds, fold_auc, "job long, auc double")}
+    scores = [[by_job[i * folds + f] for f in range(folds)] for i in range(len(settings))]
+    cv = [None if None in s else sum(s) / folds for s in scores]
+    best = max(range(len(settings)), key=lambda i: (-1.0 if cv[i] is None else cv[i], -i))
+
+    def refit(job: int) -> dict:
+        x, y, _ = table.value
+        return {"model": fit_classifier(family, settings[best], names, x, y, balanced, seed).to_json()}
+
+    model = Classifier.from_json(_fit_in_tasks(spark, 1, refit, "model string")[0]["model"])
+    table.destroy()
     return SearchResult(family, settings, cv, best, model)
 
 
@@ -225,12 +169,3 @@ def split_metrics(pred: DataFrame) -> dict[str, float]:
                                  "true_negatives", "false_positives", "false_negatives", "true_positives"]}
     out["roc_auc"] = auc_of(pred)
     return out
-
-
-def feature_importances(model: PipelineModel, features=FEATURE_COLUMNS) -> list[tuple[str, float]]:
-    """Built-in importances of a tree model (empty for other models)."""
-    last = model.stages[-1]
-    if not hasattr(last, "featureImportances"):
-        return []
-    imp = last.featureImportances.toArray()
-    return [(f, float(v)) for f, v in zip(features, imp)]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from txnscore.operators import features, labels
 from txnscore.operators.features import DEFAULT_SNAPSHOT
 from txnscore.plans.transactions import clean
-from txnscore.session import output_dir
+from txnscore.session import checkpointed, output_dir
 from txnscore.sources import write_table
 
 
@@ -70,7 +70,7 @@ TRAINING_COLUMNS = ["customer_id", *features.FEATURE_COLUMNS, "Cluster", "is_hig
 def training_set_frame(clean_df: DataFrame, snapshot: str = DEFAULT_SNAPSHOT,
                        rule: str = "min_rank_sum", seed: int = 42):
     """(training set, clustering, profile): the 27 features with Cluster and label."""
-    feats = features.customer_features(clean_df, snapshot)
+    feats = checkpointed(features.customer_features(clean_df, snapshot))   # read by every later step
     r = feats.select("customer_id", *labels.RAW_RFM, *labels.LOG_RFM)
     cl = labels.rfm_clusters(r, seed=seed)
     profile = labels.cluster_profile(cl.assignments, r)

@@ -14,27 +14,28 @@ import json
 import os
 import uuid
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txnscore.operators import decisions, evaluation, features, training
+from txnscore.operators.classifiers import Classifier
 from txnscore.operators.features import DEFAULT_SNAPSHOT, FEATURE_COLUMNS
 from txnscore.plans.labels import build_training_set
 from txnscore.plans.transactions import clean
-from txnscore.session import output_dir
+from txnscore.session import checkpointed, output_dir
 from txnscore.sources import read_table, write_csv, write_table
 from txnscore.sources.paths import exists, identity
 from txnscore.sources.tables import EXPERIMENT_RUNS_SCHEMA
 
 EXPERIMENT = "credit-scoring"
+STORE_VERSION = 2      # raise it when stored training sets or models can no longer be read or have become wrong
 
 
 def _key(spark: SparkSession, data_dir: str, *params) -> str:
     """Identity of the input tables and parameters: path, size and modification time of
     the tables the models are built from."""
-    parts = [data_dir.rstrip("/"), *(f"{name}:{identity(spark, os.path.join(data_dir, f'{name}.parquet'))}"
+    parts = [str(STORE_VERSION), data_dir.rstrip("/"), *(f"{name}:{identity(spark, os.path.join(data_dir, f'{name}.parquet'))}"
                                      for name in ("transactions", "risk_scores"))]
     return hashlib.sha1("|".join([*parts, *map(str, params)]).encode()).hexdigest()[:16]
 
@@ -77,6 +78,18 @@ def log_path(spark: SparkSession) -> str:
     return output_dir(spark, "experiment_log", fresh=False)
 
 
+def save_text(spark: SparkSession, text: str, path: str) -> None:
+    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(path)
+
+
+def load_text(spark: SparkSession, path: str) -> str:
+    return spark.read.text(path).first()[0]
+
+
+def load_model(spark: SparkSession, path: str) -> Classifier:
+    return Classifier.from_json(load_text(spark, path))
+
+
 def _now():
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
@@ -89,38 +102,26 @@ def _family_dir(spark: SparkSession, data_dir: str, family: str, n_iter: int, se
                         f"{family}-n{n_iter}-s{seed}")
 
 
-def tune_family(spark: SparkSession, data: DataFrame, family: str, n_iter: int = 10,
-                seed: int = 42, cache: str | None = None) -> tuple[training.SearchResult, dict, DataFrame]:
-    """Search one family on the train split; validation metrics and test predictions.
+def tune_family(spark: SparkSession, data: DataFrame, family: str, n_iter: int, seed: int,
+                cache: str) -> tuple[Classifier, dict]:
+    """Search one family on the train split; returns the model and its run with validation metrics.
 
-    With ``cache`` the tuned model and its search record are stored there and reused by
-    later jobs on the same data and parameters.
+    Both are stored under ``cache`` and reused by later jobs on the same data and parameters; a run is
+    logged once, when it is trained.
     """
-    if cache and _done(spark, os.path.join(cache, "record")):
-        rec = json.loads(spark.read.text(os.path.join(cache, "record")).first()[0])
-        result = training.SearchResult(family, rec["settings"], rec["cv_auc"], rec["best_index"],
-                                       PipelineModel.load(os.path.join(cache, "model")))
-        run = rec["run"]
-        run["started_at"] = dt.datetime.fromisoformat(run["started_at"])
-        run["ended_at"] = dt.datetime.fromisoformat(run["ended_at"])
-    else:
-        started = _now()
-        train = data.where(F.col("split") == "train")
-        result = training.random_search(train, family, n_iter=n_iter, seed=seed)
-        val = training.scored(result.model, data.where(F.col("split") == "validation"))
-        metrics = training.split_metrics(val)
-        metrics["cv_roc_auc"] = result.best_cv_auc
-        run = dict(run_id=uuid.uuid4().hex, run_name=family, started_at=started, ended_at=_now(),
-                   params=training.params_text(result.best_setting), metrics=metrics)
-        if cache:
-            result.model.write().overwrite().save(os.path.join(cache, "model"))
-            rec = dict(settings=result.settings, cv_auc=result.cv_auc, best_index=result.best_index,
-                       run=dict(run, started_at=run["started_at"].isoformat(),
-                                ended_at=run["ended_at"].isoformat()))
-            spark.createDataFrame([(json.dumps(rec),)], "r string").coalesce(1).write.mode("overwrite") \
-                .text(os.path.join(cache, "record"))
-    test_pred = training.scored(result.model, data.where(F.col("split") == "test"))
-    return result, run, test_pred
+    if _done(spark, os.path.join(cache, "run")):
+        run = json.loads(load_text(spark, os.path.join(cache, "run")))
+        return load_model(spark, os.path.join(cache, "model")), run
+    started = _now()
+    result = training.random_search(data.where(F.col("split") == "train"), family, n_iter=n_iter, seed=seed)
+    metrics = training.split_metrics(training.scored(result.model, data.where(F.col("split") == "validation")))
+    metrics["cv_roc_auc"] = result.best_cv_auc
+    run = dict(run_id=uuid.uuid4().hex, run_name=family, params=training.params_text(result.best_setting),
+               metrics=metrics)
+    log_runs(spark, [dict(run, started_at=started, ended_at=_now())], log_path(spark))
+    save_text(spark, result.model.to_json(), os.path.join(cache, "model"))
+    save_text(spark, json.dumps(run), os.path.join(cache, "run"))
+    return result.model, run
 
 
 def train_family(spark: SparkSession, data_dir: str, family: str, n_iter: int = 10,
@@ -128,8 +129,8 @@ def train_family(spark: SparkSession, data_dir: str, family: str, n_iter: int =
     """Tune and fit one family; log the run; return test-split predictions."""
     data = split_training_set(training_set(spark, data_dir, snapshot), seed).persist()
     cache = _family_dir(spark, data_dir, family, n_iter, seed, snapshot)
-    result, run, test_pred = tune_family(spark, data, family, n_iter, seed, cache)
-    log_runs(spark, [run], log_path(spark))
+    model, _ = tune_family(spark, data, family, n_iter, seed, cache)
+    test_pred = training.scored(model, data.where(F.col("split") == "test"))
     out = write_table(test_pred.select("customer_id", "probability", "prediction"),
                       output_dir(spark, f"predictions_{family}"))
     data.unpersist()
@@ -174,7 +175,7 @@ def random_search(spark: SparkSession, data_dir: str, family: str = "random_fore
     log_runs(spark, [dict(run_id=uuid.uuid4().hex, run_name=f"{family}_search", started_at=started,
                           ended_at=_now(), params=training.params_text(result.best_setting),
                           metrics={"cv_roc_auc": result.best_cv_auc})], log_path(spark))
-    result.model.write().overwrite().save(output_dir(spark, f"search_{family}"))
+    save_text(spark, result.model.to_json(), output_dir(spark, f"search_{family}"))
     return df
 
 
@@ -184,8 +185,11 @@ LEADERBOARD_SCHEMA = ("model_name string, cv_roc_auc double, val_roc_auc double,
                       "precision double, recall double, f1 double, is_best boolean, test_roc_auc double")
 
 
-def model_dir(spark: SparkSession, data_dir: str, snapshot: str = DEFAULT_SNAPSHOT) -> str:
-    return os.path.join(store_dir(spark, data_dir, snapshot, "min_rank_sum"), "models")
+def model_dir(spark: SparkSession, data_dir: str, snapshot: str = DEFAULT_SNAPSHOT, families=training.FAMILIES,
+              n_iter: int = 10, seed: int = 42) -> str:
+    """Folder of the leaderboard and winner of one search; a smaller search has a folder of its own."""
+    return os.path.join(store_dir(spark, data_dir, snapshot, "min_rank_sum"), "models",
+                        f"{'-'.join(families)}-n{n_iter}-s{seed}")
 
 
 def train_credit_models(spark: SparkSession, data_dir: str, families=training.FAMILIES,
@@ -193,62 +197,56 @@ def train_credit_models(spark: SparkSession, data_dir: str, families=training.FA
     """Tune every family, pick the best validation AUC (earlier family on ties), test the
     winner once, log all runs and save every model with the winner marked."""
     data = split_training_set(training_set(spark, data_dir, snapshot), seed).persist()
-    base = model_dir(spark, data_dir, snapshot)
-    rows, runs, models = [], [], {}
+    base = model_dir(spark, data_dir, snapshot, families, n_iter, seed)
+    rows, tuned = [], {}
     for family in families:
+        started = _now()
+        cache = _family_dir(spark, data_dir, family, n_iter, seed, snapshot)
         try:
-            result, run, _ = tune_family(spark, data, family, n_iter, seed,
-                                         _family_dir(spark, data_dir, family, n_iter, seed, snapshot))
+            model, run = tune_family(spark, data, family, n_iter, seed, cache)
         except Exception as exc:  # a family that fails is reported, not fatal
             rows.append([family] + [None] * 6 + [False, None])
-            runs.append(dict(run_id=uuid.uuid4().hex, run_name=family, status="FAILED",
-                             started_at=_now(), note=str(exc)[:4000]))
+            log_runs(spark, [dict(run_id=uuid.uuid4().hex, run_name=family, status="FAILED", started_at=started,
+                                  ended_at=_now(), note=str(exc))], log_path(spark))
             continue
         m = run["metrics"]
-        models[family] = (result, run)
-        rows.append([family, m.get("cv_roc_auc"), m.get("roc_auc"), m.get("accuracy"),
-                     m.get("precision"), m.get("recall"), m.get("f1"), False, None])
-        runs.append(run)
-        path = os.path.join(base, family)
-        result.model.write().overwrite().save(path)
-        imp = training.feature_importances(result.model)
-        if imp:
-            write_table(spark.createDataFrame(imp, "feature string, importance double"),
+        tuned[family] = (model, run, os.path.join(cache, "model"))
+        rows.append([family, *(m.get(c) for c in ("cv_roc_auc", "roc_auc", "accuracy", "precision", "recall", "f1")),
+                     False, None])
+        if model.trees:
+            write_table(spark.createDataFrame(model.importances(), "feature string, importance double"),
                         os.path.join(base, family + "_importances"))
     ok = [r for r in rows if r[2] is not None]
     if ok:
-        winner = max(ok, key=lambda r: (r[2], -list(families).index(r[0])))
-        winner[7] = True
-        w_result, w_run = models[winner[0]]
-        test = training.scored(w_result.model, data.where(F.col("split") == "test"))
-        tm = training.split_metrics(test)
-        winner[8] = tm["roc_auc"]
-        runs.append(dict(run_id=uuid.uuid4().hex, run_name=winner[0] + "_test", started_at=_now(),
-                         ended_at=_now(), params=w_run["params"],
-                         metrics={f"test_{k}": v for k, v in tm.items()}))
-        meta = dict(model_name=winner[0], feature_list=list(FEATURE_COLUMNS),
-                    metrics={**w_run["metrics"], **{f"test_{k}": v for k, v in tm.items()}},
-                    params=w_run["params"], trained_at=_now().isoformat(), snapshot=snapshot,
-                    model_path=os.path.join(base, winner[0]))
-        spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1) \
-            .write.mode("overwrite").text(os.path.join(base, "winner"))
-    log_runs(spark, runs, log_path(spark))
+        best = max(ok, key=lambda r: (r[2], -list(families).index(r[0])))
+        model, run, path = tuned[best[0]]
+        started = _now()
+        tested = training.split_metrics(training.scored(model, data.where(F.col("split") == "test")))
+        best[7], best[8] = True, tested["roc_auc"]
+        test_metrics = {f"test_{k}": v for k, v in tested.items()}
+        log_runs(spark, [dict(run_id=uuid.uuid4().hex, run_name=best[0] + "_test", started_at=started, ended_at=_now(),
+                              params=run["params"], metrics=test_metrics)], log_path(spark))
     data.unpersist()
-    board = spark.createDataFrame([tuple(r) for r in rows], LEADERBOARD_SCHEMA)
-    path = write_table(board, os.path.join(base, "leaderboard"))
-    return spark.read.parquet(path)
-
-
-def winner(spark: SparkSession, data_dir: str, snapshot: str = DEFAULT_SNAPSHOT):
-    """(model, metadata) of the published winner, training all families if needed."""
+    board = write_table(spark.createDataFrame([tuple(r) for r in rows], LEADERBOARD_SCHEMA),
+                        os.path.join(base, "leaderboard"))
+    if ok:     # written last: it marks the search as complete
+        save_text(spark, json.dumps(dict(
+            model_name=best[0], feature_list=list(FEATURE_COLUMNS), metrics={**run["metrics"], **test_metrics},
+            params=run["params"], trained_at=_now().isoformat(), snapshot=snapshot, model_path=path)),
+            os.path.join(base, "winner"))
+    return spark.read.parquet(board)
+
+
+def winner(spark: SparkSession, data_dir: str, snapshot: str = DEFAULT_SNAPSHOT) -> tuple[Classifier, dict]:
+    """Model and metadata of the full search's winner, training all families if needed."""
     base = model_dir(spark, data_dir, snapshot)
     if not _done(spark, os.path.join(base, "winner")):
         train_credit_models(spark, data_dir, snapshot=snapshot)
-    meta = json.loads(spark.read.text(os.path.join(base, "winner")).first()[0])
-    return PipelineModel.load(meta["model_path"]), meta
+    meta = json.loads(load_text(spark, os.path.join(base, "winner")))
+    return load_model(spark, meta["model_path"]), meta
 
 
-def score_features(model: PipelineModel, feats: DataFrame, feature_list) -> DataFrame:
+def score_features(model: Classifier, feats: DataFrame, feature_list) -> DataFrame:
     """Class-1 probability of feature rows aligned to the model's feature list."""
     aligned = feats.select("customer_id", *[(F.col(c).cast("double") if c in feats.columns
                                              else F.lit(0.0)).alias(c) for c in feature_list])
@@ -311,9 +309,9 @@ def batch_decisions(spark: SparkSession, data_dir: str, requested: DataFrame | N
 def publish_scoring_model(spark: SparkSession, data_dir: str, snapshot: str = DEFAULT_SNAPSHOT) -> DataFrame:
     """Publish labelling and scoring state; reload it and check that scores repeat."""
     model, meta = winner(spark, data_dir, snapshot)
-    feats = features.customer_features(clean(spark, data_dir), snapshot)
+    feats = checkpointed(features.customer_features(clean(spark, data_dir), snapshot))   # scored twice
     a = score_features(model, feats, meta["feature_list"])
-    b = score_features(PipelineModel.load(meta["model_path"]), feats, meta["feature_list"])
+    b = score_features(load_model(spark, meta["model_path"]), feats, meta["feature_list"])
     diff = a.alias("a").join(b.alias("b"), "customer_id").agg(
         F.count(F.lit(1)).alias("customers"),
         F.max(F.abs(F.col("a.risk_probability") - F.col("b.risk_probability"))).alias("max_abs_diff"))
@@ -339,28 +337,21 @@ def background_sample(spark: SparkSession, data_dir: str, n: int = 100, seed: in
 
 # ---------------------------------------------------------------- Shapley attributions
 
-def _tree_model(spark: SparkSession, data_dir: str):
+def _tree_model(spark: SparkSession, data_dir: str, snapshot: str) -> tuple[str, Classifier]:
     """The winner if it is a single tree or a forest, else the better of the two."""
-    _, meta = winner(spark, data_dir)
-    base = model_dir(spark, data_dir)
-    if meta["model_name"] in ("decision_tree", "random_forest"):
-        name = meta["model_name"]
-    else:
-        board = spark.read.parquet(os.path.join(base, "leaderboard"))
-        best = (board.where(F.col("model_name").isin("decision_tree", "random_forest")
-                            & F.col("val_roc_auc").isNotNull())
-                .orderBy(F.col("val_roc_auc").desc(), F.col("model_name")).first())
-        name = best["model_name"]
-    path = os.path.join(base, name)
-    return name, PipelineModel.load(path), path, meta["feature_list"]
+    winner(spark, data_dir, snapshot)
+    board = spark.read.parquet(os.path.join(model_dir(spark, data_dir, snapshot), "leaderboard"))
+    name = (board.where(F.col("model_name").isin("decision_tree", "random_forest") & F.col("val_roc_auc").isNotNull())
+            .orderBy(F.col("val_roc_auc").desc(), "model_name").first()["model_name"])
+    return name, load_model(spark, os.path.join(_family_dir(spark, data_dir, name, 10, 42, snapshot), "model"))
 
 
 def shap_tree(spark: SparkSession, data_dir: str, snapshot: str = DEFAULT_SNAPSHOT) -> DataFrame:
     """Exact tree attributions of every customer's probability (tree or forest model)."""
     from txnscore.operators.treeshap import tree_attributions
-    name, model, path, feature_list = _tree_model(spark, data_dir)
+    name, model = _tree_model(spark, data_dir, snapshot)
     feats = features.customer_features(clean(spark, data_dir), snapshot)
-    attr = tree_attributions(model, path, feats, feature_list)
+    attr = tree_attributions(model, feats)
     out = write_table(attr.select(F.lit(name).alias("model_name"), "*"), output_dir(spark, "shap_tree"))
     return spark.read.parquet(out)
 
@@ -373,7 +364,7 @@ def shap_kernel(spark: SparkSession, data_dir: str, n_coalitions: int = 64, seed
     model, meta = winner(spark, data_dir, snapshot)
     feats = features.customer_features(clean(spark, data_dir), snapshot)
     bg = background_sample(spark, data_dir, seed=seed, snapshot=snapshot)
-    attr = kernel_attributions(model, feats, bg, meta["feature_list"], n_coalitions, seed)
+    attr = kernel_attributions(model, feats, bg, n_coalitions, seed)
     out = write_table(attr.select(F.lit(meta["model_name"]).alias("model_name"), "*"),
                       output_dir(spark, "shap_kernel"))
     return spark.read.parquet(out)
