@@ -91,3 +91,17 @@ def test_kmeans_assignment_is_a_fixed_point(spark, small_dir):
     own = d[np.arange(len(z)), z["Cluster"].map({c: i for i, c in enumerate(means.index)}).to_numpy()]
     assert np.all(own <= d.min(axis=1) + 1e-9)
     assert cl.left_out.count() + cl.assignments.count() == rfm.count()
+
+
+def test_clusters_settle_or_raise(spark):
+    import pytest
+
+    from txnscore.operators.labels import _polish
+    points = spark.createDataFrame([(str(i), float(i)) for i in range(20)], "customer_id string, x double")
+    assigned, centers = _polish(points, ["x"], [[0.0], [1.0]])
+    for r in assigned.collect():
+        assert abs(r["x"] - centers[r["Cluster"]][0]) <= min(abs(r["x"] - c[0]) for c in centers)
+    means = {r[0]: r[1] for r in assigned.groupBy("Cluster").avg("x").collect()}
+    assert [means[i] for i in range(2)] == [c[0] for c in centers]
+    with pytest.raises(RuntimeError):
+        _polish(points, ["x"], [[0.0], [1.0]], max_iter=1)

@@ -104,3 +104,20 @@ def test_stream_exposure_equals_batch(spark, small_dir):
     assert got.predictions == len(rows)
     assert got.approvals == len(approved)
     assert got.exposure == pytest.approx(sum(1000 * x for x in approved))
+
+
+def test_day_first_seen_after_its_closing_is_emitted(spark, small_dir):
+    """Made-up arrivals: the second file brings a payment whose day had closed before."""
+    row = spark.read.parquet(f"{small_dir}/transactions.parquet").where("customer_id is not null").limit(1)
+    root = tempfile.mkdtemp(prefix="late-")
+    folder = os.path.join(root, "data", "transactions.parquet")
+    arrivals = [(1, "2024-03-01T10:00:00Z", "2024-03-10 00:00:00"), (2, "2024-01-05T10:00:00Z", "2024-03-11 00:00:00")]
+    for number, paid, arrived in arrivals:
+        (row.withColumn("transaction_id", F.lit(number).cast("long")).withColumn("amount", F.lit("100"))
+         .withColumn("transaction_start_time", F.lit(paid))
+         .withColumn("ingested_at", F.lit(arrived).cast(row.schema["ingested_at"].dataType))
+         .coalesce(1).write.mode("append").parquet(folder))
+    out = os.path.join(root, "out")
+    jobs.stream_daily_volume(spark, os.path.join(root, "data"), out=out, max_files_per_trigger=1)
+    closed = spark.read.parquet(os.path.join(out, "closed_days"))
+    assert {str(r["date"]): r["dropped_late"] for r in closed.collect()} == {"2024-03-01": 1, "2024-01-05": 1}

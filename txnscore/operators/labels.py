@@ -82,19 +82,20 @@ def _nearest(cols: Sequence[str], centers: Sequence[Sequence[float]]):
     return best_i
 
 
-def _polish(points: DataFrame, cols: Sequence[str], centers, max_iter: int = 50):
-    """Lloyd steps until the assignment is a fixed point: each point is then at least as
-    close to its own cluster's mean as to any other."""
+def _polish(points: DataFrame, cols: Sequence[str], centers, max_iter: int = 1000):
+    """Lloyd steps until no point changes its cluster: each point is then at least as close to its own
+    cluster's mean as to any other. Raises RuntimeError if that takes more than ``max_iter`` steps."""
     centers = [list(c) for c in centers]
     for _ in range(max_iter):
         assigned = points.withColumn("Cluster", _nearest(cols, centers))
         rows = assigned.groupBy("Cluster").agg(*[F.avg(c).alias(c) for c in cols]).collect()
         means = {r["Cluster"]: [r[c] for c in cols] for r in rows}
         new = [means.get(i, centers[i]) for i in range(len(centers))]
-        if new == centers:
-            break
+        moved = new != centers and not points.where(_nearest(cols, new) != _nearest(cols, centers)).isEmpty()
         centers = new
-    return points.withColumn("Cluster", _nearest(cols, centers)), centers
+        if not moved:
+            return points.withColumn("Cluster", _nearest(cols, centers)), centers
+    raise RuntimeError(f"clusters still change after {max_iter} steps")
 
 
 def kmeans_clusters(df: DataFrame, cols: Sequence[str], k: int = 3, seed: int = 42,

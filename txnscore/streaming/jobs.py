@@ -116,7 +116,8 @@ def stream_daily_volume(spark: SparkSession, data_dir: str, lateness_days: int =
 
     State: per-batch partial counts per (date, customer), partitioned by date, and each
     batch's latest arrival time. A day closes once the latest arrival passes its end
-    plus the allowance; each batch emits the days that closed in it, reading only those
+    plus the allowance; each batch emits the days that closed in it or that it brings only
+    after their closing, reading only those
     days' partials (partition pruning), so a batch's work does not grow with history.
     """
     base = _base(spark, "stream_daily_volume", out)
@@ -132,9 +133,9 @@ def stream_daily_volume(spark: SparkSession, data_dir: str, lateness_days: int =
         bounds = hs.agg(F.max(F.when(F.col("batch_id") < batch_id, F.col("_h"))).alias("_prev"),
                         F.max("_h").alias("_cur"))
         close = F.date_add(F.col("date"), 1 + lateness_days).cast("timestamp_ntz")
-        all_days = spark.read.parquet(partial_path).select("date").distinct()
+        all_days = spark.read.parquet(partial_path).groupBy("date").agg(F.min("batch_id").alias("_first"))
         closing = all_days.crossJoin(F.broadcast(bounds)).where(
-            (close <= F.col("_cur")) & (F.col("_prev").isNull() | (close > F.col("_prev"))))
+            (close <= F.col("_cur")) & (F.col("_prev").isNull() | (close > F.col("_prev")) | (F.col("_first") == batch_id)))
         days = [r["date"] for r in closing.select("date").collect()]   # the few days closing now
         if days:
             rows = spark.read.parquet(partial_path).where(F.col("date").isin(days))
