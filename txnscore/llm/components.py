@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,24 +12,23 @@ from txnscore.session import checkpointed
 
 def _forest(batches):
     """Union-find over the edges of one partition; keeps one edge from each node to its root."""
-    parent: dict[int, int] = {}
-
-    def root(x: int) -> int:
-        while (up := parent.setdefault(x, x)) != x:
-            parent[x] = parent[up]
-            x = up
-        return x
-
-    for batch in batches:
-        for a, b in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-            a, b = root(a), root(b)
-            if a != b:
-                parent[max(a, b)] = min(a, b)
-    nodes = [x for x in parent if root(x) != x]
-    for i in range(0, len(nodes), 100_000):
-        part = nodes[i:i + 100_000]
-        yield pa.RecordBatch.from_arrays([pa.array(part, pa.int64()), pa.array([root(x) for x in part], pa.int64())],
-                                         names=["a", "b"])
+    ends = [np.stack([x.column(0).to_numpy(), x.column(1).to_numpy()]) for x in batches]
+    if not ends:
+        return
+    nodes, place = np.unique(np.concatenate(ends, axis=1), return_inverse=True)
+    left, right = place.reshape(2, -1)
+    root = np.arange(len(nodes))
+    while len(left):
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(up := root[root], root):
+            root = up
+        left, right = root[left], root[right]
+        apart = left != right
+        left, right = left[apart], right[apart]
+    below = np.flatnonzero(root != np.arange(len(nodes)))
+    for i in range(0, len(below), 100_000):
+        part = below[i:i + 100_000]
+        yield pa.RecordBatch.from_arrays([pa.array(nodes[part]), pa.array(nodes[root[part]])], names=["a", "b"])
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -40,7 +40,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the number of rounds passes through the driver. Self-loops and edges with a null end are ignored.
     """
     order = lambda c: F.struct(F.xxhash64(c).alias("h"), F.col(c).alias("id"))
-    edges = checkpointed(edges.select(F.col("a").cast("long"), F.col("b").cast("long")).where("a <> b").distinct()
+    edges = checkpointed(edges.select(F.col("a").cast("long"), F.col("b").cast("long")).where("a <> b")
                          .mapInArrow(_forest, "a long, b long"))
     labels = None
     while labels is None or not edges.isEmpty():

@@ -39,20 +39,22 @@ def digests(lines: list[bytes]) -> np.ndarray:
 def shingles(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Every run of SHINGLE_BYTES bytes of each line as a number, and their count per line; a shorter line is one."""
     pad = SHINGLE_BYTES - 1
-    data = (b"\0" * pad).join(lines) + b"\0" * (2 * SHINGLE_BYTES)
-    each = np.empty(len(data) - pad, dtype=np.uint64)
-    for k in range(SHINGLE_BYTES):
-        part = each[k::SHINGLE_BYTES]
-        part[:] = np.frombuffer(data, dtype="<u8", count=len(part), offset=k)
+    data = (b"\0" * pad).join(lines) + b"\0" * (2 * pad)
+    each = np.ndarray(len(data) - pad, dtype="<u8", buffer=data, strides=(1,))  # the number that starts at each byte
     lengths = np.array([len(x) for x in lines])
     counts = np.where(lengths > 0, np.maximum(lengths - pad, 1), 0)
-    starts = np.cumsum(lengths + pad) - lengths - pad
-    return each[np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())], counts
+    over = lengths + pad - counts  # numbers that reach into the next line
+    first = np.cumsum(lengths + pad) - over
+    inside = np.ones(len(each), dtype=bool)
+    inside[np.repeat(first - np.cumsum(over) + over, over) + np.arange(over.sum())] = False
+    return each[inside], counts
 
 
 def line_sets(lines: list[bytes]) -> list[np.ndarray]:
+    if not lines:
+        return []
     values, counts = shingles(lines)
-    return [np.unique(x) for x in np.split(values, np.cumsum(counts)[:-1])] if lines else []
+    return [np.unique(x) for x in np.split(values, np.cumsum(counts)[:-1])]
 
 
 def duplicate_lines(documents: DataFrame) -> DataFrame:

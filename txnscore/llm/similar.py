@@ -39,10 +39,11 @@ def signatures(values: np.ndarray, sizes: np.ndarray, bins: int) -> np.ndarray:
     full = out != EMPTY
     found = out.copy()
     rows, cols = np.nonzero(~full & full.any(axis=1)[:, None])
+    ranges = np.arange(bins, dtype=np.uint64)
     attempt = 0
     while len(rows):
         attempt += 1
-        probe = (mix((cols + attempt * bins).astype(np.uint64)) % np.uint64(bins)).astype(np.int64)
+        probe = (mix(ranges + np.uint64(attempt * bins)) % np.uint64(bins)).astype(np.int64)[cols]
         hit = full[rows, probe]
         found[rows[hit], cols[hit]] = out[rows[hit], probe[hit]]
         rows, cols = rows[~hit], cols[~hit]
@@ -124,10 +125,16 @@ def similar_components(edges: DataFrame, fetch: Callable[[DataFrame], DataFrame]
 
     def against_hub(batches):
         for rows, texts in chunks(batches):
-            linked = []
-            for a, b in zip(sets_of(texts), sets_of(rows.column("hub_text").to_pylist()), strict=True):
-                common = len(np.intersect1d(a, b, assume_unique=True))
-                linked.append(100 * common >= percent * (len(a) + len(b) - common))
+            linked = rows.column("id").to_numpy() == rows.column("hub").to_numpy()
+            others = np.flatnonzero(~linked)
+            hub_texts = rows.column("hub_text").take(pa.array(others)).to_pylist()
+            distinct = [*dict.fromkeys(hub_texts)]
+            hub_set = dict(zip(distinct, sets_of(distinct), strict=True))
+            for i, own, text in zip(others, sets_of([texts[i] for i in others]), hub_texts, strict=True):
+                hub = hub_set[text]
+                at = np.minimum(np.searchsorted(hub, own), len(hub) - 1)
+                common = np.count_nonzero(hub[at] == own)
+                linked[i] = 100 * common >= percent * (len(own) + len(hub) - common)
             yield pa.RecordBatch.from_arrays([rows.column("id"), rows.column("grp"), rows.column("hub"),
                                               rows.column("n"), pa.array(linked, pa.bool_())],
                                              names=["id", "grp", "hub", "n", "linked"])
