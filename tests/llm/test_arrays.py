@@ -4,7 +4,8 @@ import numpy as np
 import pyarrow as pa
 
 from txnscore.llm.components import _forest
-from txnscore.llm.lines import SHINGLE_BYTES, line_sets
+from txnscore.llm.lines import BANDS, BINS, ROWS, SHINGLE_BYTES, line_sets
+from txnscore.llm.similar import band_keys, signatures
 
 
 def test_line_sets_hold_every_run_of_bytes():
@@ -16,6 +17,15 @@ def test_line_sets_hold_every_run_of_bytes():
     assert line_sets([]) == []
 
 
+def test_sets_just_similar_enough_share_a_band():
+    pairs, common, own = 20_000, 178, 22  # a similarity of 0.802
+    values = np.random.default_rng(9).integers(0, 1 << 64, (pairs, common + 2 * own), dtype=np.uint64)
+    sizes = np.full(pairs, common + own)
+    left, right = (band_keys(signatures(x.reshape(-1), sizes, BINS), BANDS, ROWS)
+                   for x in (values[:, :common + own], np.delete(values, np.s_[common:common + own], axis=1)))
+    assert (left != right).all(axis=1).mean() < 0.0075
+
+
 def components(edges):
     group = {}
     for a, b in edges:
