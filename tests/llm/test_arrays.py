@@ -4,16 +4,18 @@ import numpy as np
 import pyarrow as pa
 
 from txnscore.llm.components import _forest
-from txnscore.llm.lines import BANDS, BINS, ROWS, SHINGLE_BYTES, line_sets
+from txnscore.llm.lines import BANDS, BINS, ROWS, SHINGLE_CHARACTERS, line_sets
 from txnscore.llm.similar import band_keys, signatures
 
 
-def test_line_sets_hold_every_run_of_bytes():
-    lines = [b"", b"a", b"1234567", b"12345678", b"123456789", b"abababababab", "zażółć gęślą".encode(), b""]
-    number = lambda part: int.from_bytes(part.ljust(SHINGLE_BYTES, b"\0"), "little")
-    expected = [sorted({number(x[i:i + SHINGLE_BYTES]) for i in range(max(len(x) - SHINGLE_BYTES + 1, min(len(x), 1)))})
-                for x in lines]
-    assert [x.tolist() for x in line_sets(lines)] == expected
+def test_line_sets_hold_every_run_of_characters():
+    lines = ["", "a", "1234", "12345", "123456", "abababababab", "a\0", "zażółć gęślą", "é😀é😀é😀é", "abab", ""]
+    size = SHINGLE_CHARACTERS
+    expected = [{x[i:i + size] for i in range(max(len(x) - size + 1, min(len(x), 1)))} for x in lines]
+    sets = [set(x.tolist()) for x in line_sets([x.encode() for x in lines])]
+    assert [len(x) for x in sets] == [len(x) for x in expected]
+    assert [[len(a & b) for b in sets] for a in sets] == [[len(a & b) for b in expected] for a in expected]
+    assert [len(x) for x in line_sets([b"\xff\xfe broken", b"\xc3"])] == [5, 1]  # bytes that are no UTF-8
     assert line_sets([]) == []
 
 

@@ -78,6 +78,25 @@ def test_repeated_lines_leave_later_documents(spark, docs, nothing):
     assert lines.deduplicate_lines(nothing).count() == 0
 
 
+def test_short_lines_changed_in_the_middle_match_all_pairs(spark):
+    made, pick = [], random.Random(21)
+    for i in range(60):
+        line = prose(20, 100 + i)[:pick.randint(45, 78)].strip()
+        at = len(line) // 2
+        made += [line, line[:at] + "#" + line[at + 1:], line[:at - 8] + "#" + line[at - 7:at + 8] + "é" + line[at + 9:]]
+    sets = [{x[i:i + 5] for i in range(len(x) - 4)} for x in made]
+    root = [*range(len(made))]
+    for a in range(len(made)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) and root[a] != root[b]:
+                low, high = sorted((root[a], root[b]))
+                root = [low if r == high else r for r in root]
+    expected = {i for i, r in enumerate(root) if r != i}
+    assert len(expected) > 40
+    frame = spark.createDataFrame([*enumerate(made)], "doc_id long, text string")
+    assert {r.doc_id for r in lines.duplicate_lines(frame).collect()} == expected
+
+
 def test_repeated_passages_match_all_windows(docs, rows, nothing):
     first, expected = {}, {}
     for i, text in rows:

@@ -15,8 +15,9 @@ from txnscore.llm.similar import band_keys, signatures, similar_components
 from txnscore.llm.text import chunks, mix
 from txnscore.session import checkpointed, ship_package
 
-SHINGLE_BYTES, PERCENT = 8, 80
-BINS, BANDS, ROWS = 64, 12, 5
+SHINGLE_CHARACTERS, PERCENT = 5, 80
+BINS, BANDS, ROWS = 128, 18, 6
+SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
 def plain_lines(texts: list[bytes]) -> tuple[list[bytes], np.ndarray]:
@@ -37,11 +38,15 @@ def digests(lines: list[bytes]) -> np.ndarray:
 
 
 def shingles(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Every run of SHINGLE_BYTES bytes of each line as a number, and their count per line; a shorter line is one."""
-    pad = SHINGLE_BYTES - 1
-    data = (b"\0" * pad).join(lines) + b"\0" * (2 * pad)
-    each = np.ndarray(len(data) - pad, dtype="<u8", buffer=data, strides=(1,))  # the number that starts at each byte
-    lengths = np.array([len(x) for x in lines])
+    """Every run of SHINGLE_CHARACTERS characters of each line as a number, and their count per line; a shorter line is one."""
+    pad = SHINGLE_CHARACTERS - 1
+    data = (b"\n" * pad).join(lines) + b"\n" * (2 * pad)  # no line holds a line break
+    codes = np.frombuffer(data.decode("utf-8", "surrogateescape").encode("utf-32-le", "surrogatepass"), dtype="<u4")
+    ends = np.flatnonzero(codes == 10)[:pad * len(lines):pad]
+    lengths = np.diff(ends, prepend=-pad) - pad
+    codes = codes.astype(np.uint64)
+    three = codes[:-2] | codes[1:-1] << np.uint64(21) | codes[2:] << np.uint64(42)
+    each = three[:3 - SHINGLE_CHARACTERS] * SPREAD + three[SHINGLE_CHARACTERS - 3:]
     counts = np.where(lengths > 0, np.maximum(lengths - pad, 1), 0)
     over = lengths + pad - counts  # numbers that reach into the next line
     first = np.cumsum(lengths + pad) - over
@@ -61,8 +66,8 @@ def duplicate_lines(documents: DataFrame) -> DataFrame:
     """``(doc_id, line)`` of every line of ``documents(doc_id, text)`` that repeats an earlier one.
 
     ``line`` counts from 0. Lines are cut at ``\\n``; white-space runs count as one space and A-Z is
-    lower-cased. Lines are alike if the exact Jaccard similarity of their shingles of eight UTF-8 bytes is
-    at least 0.8; of each connected group of lines the first by (doc_id, line) stays. Blank lines never
+    lower-cased. Lines are alike if the exact Jaccard similarity of their shingles of five characters is at
+    least 0.8; of each connected group of lines the first by (doc_id, line) stays. Blank lines never
     count as repeated; rows with a null doc_id are left out.
     """
     spark = documents.sparkSession
