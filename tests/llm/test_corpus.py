@@ -217,6 +217,16 @@ def test_contexts_reveal_unseen_identifiers(spark):
     assert [tuple(s) for s in found.where("doc_id = 999").first().spans] == [(8, personal.KINDS.index("id"), 17)]
 
 
+def test_words_before_emails_and_phones_reveal_identifiers(spark):
+    # addresses, numbers and identifiers are made up for the test
+    table = [*((i, f"{prose(3, i)} e-mail: ann.{i}@mail.example.com then") for i in range(40)),
+             *((i, f"{prose(3, i)} tel: +1 (521) 555-01{i} then") for i in range(40, 80))]
+    text = "e-mail: AB123456 or tel: x-77-120.45, not plain AB123457"
+    found = personal.personal_data(spark.createDataFrame([*table, (999, text)], "doc_id long, text string"))
+    spans = found.where("doc_id = 999").first().spans
+    assert [text[s.start:s.end] for s in spans] == ["AB123456", "x-77-120.45"]
+
+
 def test_url_rules_and_spread(spark):
     rules = [hosts.Rule("allow", "good.org"), hosts.Rule("block", "bad.net"), hosts.Rule("allow", "bad.net", "/ok/")]
     link = '<a href="https://www.BAD.net/x">x</a>'

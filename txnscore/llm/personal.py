@@ -12,7 +12,9 @@ EMAIL = r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Z
 IP = r"(?:(?<![0-9])|\G)[0-9]++(?:\.[0-9]++){3}"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-IDENTIFIER = r"[0-9](?:[._-]?[A-Za-z0-9]){4,}+"
+# Five letters and digits or more, one digit at least, from the start of their run.
+IDENTIFIER = (r"(?<![A-Za-z0-9])(?<![A-Za-z0-9][._-])(?=(?:[A-Za-z][._-]?)*+[0-9])"
+              r"[A-Za-z0-9](?:[._-]?[A-Za-z0-9]){4,}+")
 KINDS = ("email", "ip", "card", "phone", "id")
 BYTE_PARTS = r"^0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})(?:\.0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})){3}$"
 ROUNDS = 3
@@ -27,16 +29,19 @@ def matches(text: Column, pattern: str) -> Column:
     found = F.regexp_extract_all(text, F.lit(f"({pattern})"), F.lit(1))
     parts = F.arrays_zip(found.alias("value"), F.split(text, pattern, -1).alias("gap"))
     none = F.array().cast("array<struct<start:int,end:int,value:string,before:string>>")
+    last = lambda *x: F.substring(F.concat(*x), -CONTEXT_CHARACTERS, CONTEXT_CHARACTERS)
 
     def add(state: Column, part: Column) -> Column:
         start = state["at"] + F.length(part["gap"])
         end = start + F.coalesce(F.length(part["value"]), F.lit(0))
-        span = F.struct(start.alias("start"), end.alias("end"), part["value"].alias("value"),
-                        F.substring(part["gap"], -CONTEXT_CHARACTERS, CONTEXT_CHARACTERS).alias("before"))
-        return F.struct(end.alias("at"), F.when(part["value"].isNull(), state["spans"])
+        before = last(state["last"], part["gap"])
+        span = F.struct(start.alias("start"), end.alias("end"), part["value"].alias("value"), before.alias("before"))
+        return F.struct(end.alias("at"), last(before, F.coalesce(part["value"], F.lit(""))).alias("last"),
+                        F.when(part["value"].isNull(), state["spans"])
                         .otherwise(F.array_append(state["spans"], span)).alias("spans"))
 
-    walk = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda s: s["spans"])
+    begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("last"), none.alias("spans"))
+    walk = F.aggregate(parts, begin, add, lambda s: s["spans"])
     return F.when(text.rlike(pattern), walk).otherwise(none)
 
 
@@ -56,7 +61,8 @@ def passes_luhn(number: Column) -> Column:
 
 
 def base_spans(text: Column) -> Column:
-    """All spans that match a fixed pattern and its check: ``start, order, end`` sorted; ``order`` is the kind's place."""
+    """All spans that match a fixed pattern and its check: ``start, order, end, value, before`` sorted; ``order`` is
+    the kind's place."""
     length = lambda s: F.length(digits(s["value"]))
     found = [
         F.when(F.contains(text, F.lit("@")), matches(text, EMAIL)),
@@ -64,8 +70,9 @@ def base_spans(text: Column) -> Column:
         F.filter(matches(text, CARD), lambda s: length(s).between(12, 19) & passes_luhn(digits(s["value"]))),
         F.when(F.contains(text, F.lit("+")), F.filter(matches(text, PHONE), lambda s: length(s).between(9, 15))),
     ]
-    none = F.array().cast("array<struct<start:int,order:int,end:int>>")
-    place = lambda k: lambda s: F.struct(s["start"].alias("start"), F.lit(k).alias("order"), s["end"].alias("end"))
+    none = F.array().cast("array<struct<start:int,order:int,end:int,value:string,before:string>>")
+    place = lambda k: lambda s: F.struct(s["start"].alias("start"), F.lit(k).alias("order"), s["end"].alias("end"),
+                                         s["value"].alias("value"), s["before"].alias("before"))
     spans = [F.coalesce(F.transform(x, place(k)), none) for k, x in enumerate(found)]
     return F.sort_array(F.concat(*spans))
 
@@ -73,7 +80,7 @@ def base_spans(text: Column) -> Column:
 def trusted_contexts(candidates: DataFrame) -> DataFrame:
     """``context`` values after which nearly every identifier is personal data.
 
-    ``candidates`` has ``context``, ``value`` and ``seed`` (it lies in a span of a fixed pattern). Contexts and
+    ``candidates`` has ``context``, ``value`` and ``seed`` (it is a span of a fixed pattern). Contexts and
     values form a graph: a context is as good as the mean of its values, and a value that is no seed is as
     good as the mean of its contexts. After ROUNDS rounds contexts with a score of CONFIDENCE and SUPPORT
     different values are trusted.
@@ -99,14 +106,18 @@ def personal_data(documents: DataFrame) -> DataFrame:
     empty texts have no spans; rows that repeat are answered alike, and other columns are ignored.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    found = documents.select(F.col("doc_id").cast("long").alias("doc_id"), base_spans(text).alias("base"),
+    found = documents.select(F.col("doc_id").cast("long").alias("doc_id"), base_spans(text).alias("seeds"),
                              matches(text, IDENTIFIER).alias("ids"))
     found = checkpointed(found.withColumn("row", F.monotonically_increasing_id()))
-    word = F.lower(F.regexp_extract("x.before", r"([^\s]+)\s*$", 1))
+    place = lambda s: F.struct(s["start"].alias("start"), s["order"].alias("order"), s["end"].alias("end"))
+    word = F.lower(F.regexp_extract("x.before", r"([^\s]+)\s*$", 1)).alias("context")
     inside = lambda s: (s["start"] < F.col("x.end")) & (s["end"] > F.col("x.start"))
+    columns = ["row", word, "x.value", "x.start", "x.end"]
     candidates = checkpointed(
-        found.select("row", "base", F.explode("ids").alias("x"))
-        .select("row", word.alias("context"), "x.value", "x.start", "x.end", F.exists("base", inside).alias("seed")))
+        found.select("row", F.explode("seeds").alias("x")).select(*columns, F.lit(True).alias("seed"))
+        .union(found.select("row", "seeds", F.explode("ids").alias("x")).where(~F.exists("seeds", inside))
+               .select(*columns, F.lit(False).alias("seed"))))
+    found = found.withColumn("base", F.transform("seeds", place))
     more = (candidates.where("not seed").join(trusted_contexts(candidates), "context").groupBy("row")
             .agg(F.collect_list(F.struct("start", F.lit(KINDS.index("id")).alias("order"), "end")).alias("more")))
     return found.join(more, "row", "left").select(
