@@ -227,6 +227,16 @@ def test_words_before_emails_and_phones_reveal_identifiers(spark):
     assert [text[s.start:s.end] for s in spans] == ["AB123456", "x-77-120.45"]
 
 
+def test_trust_in_contexts_does_not_grow_with_the_table(spark):
+    # addresses and identifiers are made up for the test
+    text = "account AB123456 with AB123457 half: AB123458"
+    for n in (12, 240):
+        table = [(i, f"account 10.0.{i // 200}.{i % 200} with 10.1.{i // 200}.{i % 200} and with care, with words "
+                     f"half: {'10.2.0.' + str(i % 250) if i % 5 < 3 else f'CD{i}5555'}") for i in range(n)]
+        found = personal.personal_data(spark.createDataFrame([*table, (999, text)], "doc_id long, text string"))
+        assert [text[s.start:s.end] for s in found.where("doc_id = 999").first().spans] == ["AB123456"], n
+
+
 def test_url_rules_and_spread(spark):
     rules = [hosts.Rule("allow", "good.org"), hosts.Rule("block", "bad.net"), hosts.Rule("allow", "bad.net", "/ok/")]
     link = '<a href="https://www.BAD.net/x">x</a>'

@@ -19,7 +19,7 @@ KINDS = ("email", "ip", "card", "phone", "id")
 BYTE_PARTS = r"^0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})(?:\.0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})){3}$"
 ROUNDS = 3
 CONFIDENCE = 0.9
-SUPPORT = 20
+ORDINARY = 0.2
 CONTEXT_CHARACTERS = 60
 
 
@@ -77,24 +77,32 @@ def base_spans(text: Column) -> Column:
     return F.sort_array(F.concat(*spans))
 
 
-def trusted_contexts(candidates: DataFrame) -> DataFrame:
+def trusted_contexts(candidates: DataFrame, texts: DataFrame) -> DataFrame:
     """``context`` values after which nearly every identifier is personal data.
 
-    ``candidates`` has ``context``, ``value`` and ``seed`` (it is a span of a fixed pattern). Contexts and
-    values form a graph: a context is as good as the mean of its values, and a value that is no seed is as
-    good as the mean of its contexts. After ROUNDS rounds contexts with a score of CONFIDENCE and SUPPORT
-    different values are trusted.
+    ``candidates`` has ``context``, ``value``, ``seed`` (it is a span of a fixed pattern) and ``apart`` (white space
+    follows the context). A context is trusted if a share of CONFIDENCE of its different values are seeds or stand
+    after another trusted context too, which is settled in ROUNDS rounds. Words that stand before ordinary text in
+    more than a share ORDINARY of their places in ``texts(text)`` never are. Both are shares, so they do not depend on
+    the size of the table; nine seeds are the least that let one unknown value in.
     """
-    edges = checkpointed(candidates.where("context <> ''").groupBy("context", "value")
-                         .agg(F.max(F.col("seed").cast("int")).alias("seed")))
-    scored = edges.withColumn("score", F.col("seed").cast("double"))
+    words = (texts.select(F.explode(F.split(F.lower("text"), r"\s+")).alias("context"))
+             .where(F.length("context").between(1, CONTEXT_CHARACTERS)).groupBy("context").agg(F.count("*").alias("words")))
+    edges = candidates.where("context <> ''").groupBy("context", "value").agg(
+        F.max("seed").alias("known"), F.count("*").alias("n"), F.count_if("apart").alias("apart"))
+    places = edges.groupBy("context").agg(F.sum("n").alias("n"), F.sum("apart").alias("apart"))
+    ordinary = F.coalesce("words", F.lit(0)) - F.col("apart")
+    rare = places.join(words, "context", "left").where(ordinary <= ORDINARY * (ordinary + F.col("n"))).select("context")
+    edges = checkpointed(edges.join(rare, "context").select("context", "value", "known"))
     for step in range(ROUNDS):
-        contexts = scored.groupBy("context").agg(F.avg("score").alias("good"), F.count("*").alias("n"))
+        trusted = (edges.groupBy("context").agg(F.avg(F.col("known").cast("int")).alias("share"))
+                   .where(F.col("share") >= CONFIDENCE).select("context"))
         if step < ROUNDS - 1:
-            values = edges.join(contexts, "context").groupBy("value").agg(F.avg("good").alias("good"))
-            scored = checkpointed(edges.join(values, "value").select(
-                "context", "value", "seed", F.when(F.col("seed") == 1, 1.0).otherwise(F.col("good")).alias("score")))
-    return contexts.where((F.col("good") >= CONFIDENCE) & (F.col("n") >= SUPPORT)).select("context")
+            # what a trusted context reveals counts for the others
+            revealed = edges.join(trusted, "context").select("value", F.lit(True).alias("revealed")).distinct()
+            edges = checkpointed(edges.join(revealed, "value", "left").select(
+                "context", "value", (F.col("known") | F.coalesce("revealed", F.lit(False))).alias("known")))
+    return trusted
 
 
 def personal_data(documents: DataFrame) -> DataFrame:
@@ -112,13 +120,13 @@ def personal_data(documents: DataFrame) -> DataFrame:
     place = lambda s: F.struct(s["start"].alias("start"), s["order"].alias("order"), s["end"].alias("end"))
     word = F.lower(F.regexp_extract("x.before", r"([^\s]+)\s*$", 1)).alias("context")
     inside = lambda s: (s["start"] < F.col("x.end")) & (s["end"] > F.col("x.start"))
-    columns = ["row", word, "x.value", "x.start", "x.end"]
+    columns = ["row", word, F.col("x.before").rlike(r"\s\z").alias("apart"), "x.value", "x.start", "x.end"]
     candidates = checkpointed(
         found.select("row", F.explode("seeds").alias("x")).select(*columns, F.lit(True).alias("seed"))
         .union(found.select("row", "seeds", F.explode("ids").alias("x")).where(~F.exists("seeds", inside))
                .select(*columns, F.lit(False).alias("seed"))))
     found = found.withColumn("base", F.transform("seeds", place))
-    more = (candidates.where("not seed").join(trusted_contexts(candidates), "context").groupBy("row")
+    more = (candidates.where("not seed").join(trusted_contexts(candidates, documents.select(text.alias("text"))), "context").groupBy("row")
             .agg(F.collect_list(F.struct("start", F.lit(KINDS.index("id")).alias("order"), "end")).alias("more")))
     return found.join(more, "row", "left").select(
         "doc_id", "base", F.when(F.col("more").isNull(), F.col("base"))
