@@ -14,6 +14,7 @@ from txnscore.llm.lines import deduplicate_lines
 from txnscore.llm.neighbours import nearest_neighbours
 from txnscore.llm.packing import TOKENIZER, pack_documents
 from txnscore.llm.personal import as_text, count_of, personal_data
+from txnscore.llm.phrases import collocations
 from txnscore.llm.repeats import remove_repeats
 from txnscore.llm.sharding import shard_documents
 from txnscore.llm.toxicity import toxicity_scores
@@ -77,3 +78,8 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every crawled page."""
     return judge_pages(table(spark, data_dir, "pages"), URL_RULES)
+
+
+def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two and three words in each language."""
+    return collocations(table(spark, data_dir, "documents"))

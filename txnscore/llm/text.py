@@ -50,14 +50,19 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
                + (ends - starts).astype(np.uint64))
 
 
-def chunks(batches, column: str = "text"):
-    """Cut Arrow batches into ``(rows, texts)`` of about CHUNK_BYTES; a null text is empty bytes."""
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each word ``data[start:end]``."""
+    return span_hashes(_BYTES[data], starts, ends)
+
+
+def chunks(batches, column: str = "text", size: int = CHUNK_BYTES):
+    """Cut Arrow batches into ``(rows, texts)`` of about ``size`` bytes; a null text is empty bytes."""
     for batch in batches:
         if not batch.num_rows:
             continue
         raw = batch.column(batch.schema.get_field_index(column)).cast(pa.large_binary())
         sizes = np.diff(np.frombuffer(raw.buffers()[1], dtype=np.int64)[raw.offset:raw.offset + len(raw) + 1])
-        cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // CHUNK_BYTES)) + 1
+        cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // size)) + 1
         for start, end in zip([0, *cuts], [*cuts, batch.num_rows], strict=True):
             yield batch.slice(start, end - start), [x or b"" for x in raw.slice(start, end - start).to_pylist()]
 
