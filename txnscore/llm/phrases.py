@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from txnscore.llm.text import chunks, mix, word_hashes
 from txnscore.session import checkpointed, ship_package
 
-CHUNK_BYTES = 1 << 22
-HELD_GRAMS = 1 << 20
-SHARD_BYTES = 1 << 24
+CHUNK_BYTES = 1 << 21
+HELD_GRAMS = 1 << 19
+SHARD_BYTES = 1 << 23
+BLOCK = 1 << 14
 SPREAD_BITS = 4  # the grams of one first word go to 2 ** SPREAD_BITS shards, by their second word
 SALTS = 64
 
@@ -31,17 +32,37 @@ _KINDS[[0x09, 0x20]] = 1
 _KINDS[[*range(0x0A, 0x0E), *b".,;:!?"]] = _END
 
 
+def _blocks(n: int):
+    """Ranges of up to BLOCK places, so that arrays with a value per byte stay small."""
+    return [(a, min(a + BLOCK, n)) for a in range(0, n, BLOCK)]
+
+
 def _cut(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The texts ``data[start:end]``, which may overlap, one after the other, and their offsets."""
-    offsets = np.append(0, np.cumsum(ends - starts))
-    return data[np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], ends - starts)], offsets
+    offsets = np.append(0, np.cumsum(ends - starts, dtype=np.int64))
+    out = np.empty(offsets[-1], dtype=np.uint8)
+    for a, b in _blocks(len(starts)):
+        shift = np.repeat(starts[a:b] - offsets[a:b], ends[a:b] - starts[a:b])
+        out[offsets[a]:offsets[b]] = data[np.arange(offsets[a], offsets[b]) + shift]
+    return out, offsets
+
+
+def _hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each text ``data[start:end]``, with ``starts`` ascending."""
+    out = np.empty(len(starts), dtype=np.uint64)
+    for a, b in _blocks(len(starts)):
+        low = starts[a]
+        out[a:b] = word_hashes(data[low:ends[a:b].max()], starts[a:b] - low, ends[a:b] - low)
+    return out
 
 
 def _merge(hashes: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One place of each distinct hash, and the sum of ``n`` over all its places."""
+    """One place of each distinct hash, ascending, and the sum of ``n`` over all its places."""
     order = np.argsort(hashes)
     first = np.flatnonzero(np.diff(hashes[order], prepend=~hashes[order[:1]]))
-    return order[first], np.add.reduceat(n[order], first)
+    place, total = order[first], np.add.reduceat(n[order], first)
+    order = np.argsort(place)
+    return place[order], total[order]
 
 
 def _local_graphs(batches, words: int, shard_bits: int):
@@ -61,7 +82,7 @@ def _local_graphs(batches, words: int, shard_bits: int):
         langs = rows.column("lang").dictionary_encode()
         text = np.searchsorted(np.cumsum([len(t) + 1 for t in texts]), starts, side="right")
         lang = langs.indices.to_numpy()[text]
-        each = word_hashes(data, starts, ends)
+        each = _hashes(data, starts, ends)
         last = np.arange(len(starts))
         whole = mix(each + lang.astype(np.uint64))
         second = np.zeros(len(starts), dtype=np.uint64)
@@ -94,7 +115,7 @@ def _union(graphs: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> tuple[np.
     """One ``(grams, sizes, counts)`` of several, each gram once."""
     grams, sizes, n = (np.concatenate(column) for column in zip(*graphs, strict=True))
     ends = np.cumsum(sizes, dtype=np.int64)
-    found, n = _merge(word_hashes(grams, ends - sizes, ends), n)
+    found, n = _merge(_hashes(grams, ends - sizes, ends), n)
     grams, offsets = _cut(grams, ends[found] - sizes[found], ends[found])
     return grams, np.diff(offsets), n
 
@@ -125,7 +146,7 @@ def _flows(batches, words: int, min_count: int):
         for k in range(words, 0, -1):
             if k < words:  # the flow through a node: the edges that leave it, and the pieces that end in it
                 ends = np.where(length > k, gaps[np.minimum(first + k - 1, len(gaps) - 1)], ends)
-                found, n = _merge(word_hashes(data, starts, ends), n)
+                found, n = _merge(_hashes(data, starts, ends), n)
                 starts, ends, first, length = starts[found], ends[found], first[found], np.minimum(length[found], k)
             out = np.flatnonzero((length == k) & ((n >= min_count) | (k == 1)))
             phrases, offsets = _cut(data, starts[out], ends[out])
