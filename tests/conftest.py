@@ -14,7 +14,7 @@ import pytest
 from txnscore.session import build_session
 
 RAW_TABLES = ["transactions", "api_requests", "risk_scores", "feature_attributions",
-              "experiment_runs", "roi_scenarios"]
+              "experiment_runs", "loans", "roi_scenarios"]
 
 
 @pytest.fixture(scope="session")

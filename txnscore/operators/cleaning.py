@@ -37,6 +37,16 @@ def clean_transactions(raw: DataFrame) -> DataFrame:
             .select(*CLEAN_COLUMNS))
 
 
+def newest_versions(clean: DataFrame) -> DataFrame:
+    """Each transaction_id once: the row that landed last, whole, with its nulls.
+
+    Among rows that landed together the greater one wins, column by column. A total order makes the result
+    independent of the order and repetition of rows, and lets the maximum combine before the shuffle.
+    """
+    newest = F.max(F.struct(F.col("ingested_at").alias("_landed"), *CLEAN_COLUMNS[1:])).alias("_row")
+    return clean.groupBy("transaction_id").agg(newest).select("transaction_id", *[F.col("_row")[c].alias(c) for c in CLEAN_COLUMNS[1:]])
+
+
 def quarantine_transactions(raw: DataFrame) -> DataFrame:
     """Raw rows with at least one problem, with every reason that applies."""
     event_time = parse_event_time("transaction_start_time")

@@ -9,10 +9,11 @@ sorted in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnscore.functions.ranking import hash_bucket, row_rank, sums_below
+from txnscore.functions.scoring import BAND5_LABELS, band5
 
 EVAL_SPLITS = ("train", "validation", "test")
 GROUP = ["run_id", "split"]
@@ -76,7 +77,12 @@ def score_counts(rows: DataFrame, group=GROUP, label="is_high_risk",
 def auc_table(rows: DataFrame, group=GROUP, label="is_high_risk",
               score="risk_probability") -> DataFrame:
     """Exact ROC AUC per group (ties count one half), with positives and negatives."""
-    ranked = sums_below(score_counts(rows, group, label, score), group, "_s", ["pos", "neg"])
+    return auc_of_counts(score_counts(rows, group, label, score), group)
+
+
+def auc_of_counts(counts: DataFrame, group=GROUP) -> DataFrame:
+    """:func:`auc_table` from the positives and negatives at each distinct score."""
+    ranked = sums_below(counts, group, "_s", ["pos", "neg"])
     per = ranked.groupBy(*group).agg(
         F.sum(F.col("pos") * (F.col("neg_below") + 0.5 * F.col("neg"))).alias("_wins"),
         F.first("pos_total").alias("positives"), F.first("neg_total").alias("negatives"))
@@ -127,6 +133,28 @@ def threshold_sweep(scores: DataFrame, steps: int = 50) -> DataFrame:
                        F.when(F.col("_pos") > 0, tp / F.col("_pos")).alias("recall"))
 
 
+def score_drift(scores: DataFrame, limit: float = 0.25) -> DataFrame:
+    """Population stability index of each run's live scores against its test split, by risk band.
+
+    Half a row is added to each band, so that an empty one has a share. ``drifted`` marks runs whose index is
+    above ``limit``. Only runs with rows on both sides are listed, each with all five bands.
+    """
+    p = F.col("risk_probability")
+    rows = scores.where(F.col("split").isin("test", "live") & p.isNotNull() & ~F.isnan(p)).dropDuplicates(["score_id"])
+    counted = rows.groupBy("run_id", band5(p).alias("risk_category")).agg(
+        *(F.count_if(F.col("split") == side).alias(f"{side}_rows") for side in ("test", "live")))
+    run = Window.partitionBy("run_id")
+    sides = ("test", "live")
+    runs = counted.groupBy("run_id").agg(*(F.sum(f"{side}_rows").alias(f"_{side}") for side in sides)).where("_test > 0 and _live > 0")
+    bands = runs.withColumn("risk_category", F.explode(F.array(*map(F.lit, BAND5_LABELS))))
+    shares = bands.join(counted, ["run_id", "risk_category"], "left").fillna(0, [f"{side}_rows" for side in sides]).select(
+        "*", *(((F.col(f"{side}_rows") + 0.5) / (F.col(f"_{side}") + 0.5 * len(BAND5_LABELS))).alias(f"{side}_share") for side in sides))
+    part = (F.col("live_share") - F.col("test_share")) * F.log(F.col("live_share") / F.col("test_share"))
+    return (shares.withColumn("psi_part", part).withColumn("psi", F.sum("psi_part").over(run))
+            .select("run_id", "risk_category", "test_rows", "live_rows", "test_share", "live_share", "psi_part", "psi",
+                    (F.col("psi") > limit).alias("drifted")))
+
+
 def confusion_matrix(scores: DataFrame) -> DataFrame:
     """Counts of actual by predicted class; both actual classes always listed."""
     rows = eval_rows(scores)

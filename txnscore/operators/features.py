@@ -15,6 +15,8 @@ sorts one customer's whole history.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,12 +39,13 @@ FEATURE_COLUMNS = RFM_COLUMNS + AMOUNT_COLUMNS + TEMPORAL_COLUMNS + GAP_COLUMNS
 RFM_ONLY_FEATURES = RFM_COLUMNS
 
 KEY = "customer_id"
+UNTIMED_SLICES = 64
 _MICROS_PER_DAY = 86_400_000_000
 _MICROS_PER_HOUR = 3_600_000_000.0
 
 
-def snapshot_col(snapshot: str) -> Column:
-    return F.lit(snapshot).cast("timestamp_ntz")
+def snapshot_col(snapshot: str | Column) -> Column:
+    return (F.lit(snapshot) if isinstance(snapshot, str) else snapshot).cast("timestamp_ntz")
 
 
 def whole_days(start: Column, end: Column) -> Column:
@@ -58,7 +61,7 @@ def _rfm_aggs() -> list[Column]:
             F.sum("value").alias("_value_sum")]
 
 
-def _rfm_finish(snapshot: str) -> list[Column]:
+def _rfm_finish(snapshot: str | Column) -> list[Column]:
     recency = whole_days(F.col("_last_time"), snapshot_col(snapshot))
     recency = F.when(recency.isNotNull(), F.greatest(recency, F.lit(0)))
     frequency = F.greatest(F.col("_rows"), F.lit(1)).cast("long")
@@ -191,20 +194,23 @@ def transaction_gaps(clean: DataFrame, slice_unit: str = "hour") -> DataFrame:
     Null for a customer's first timed row and for rows without a time. Rows are ordered
     within (customer, time slice) slices; the first row of a slice takes the last time of
     the customer's previous non-empty slice from a per-slice table, so the result equals
-    a lag over the customer's whole history. Rows without a time fall in a null slice
-    that sorts first and whose last time is null, so they never act as a predecessor and
-    the feed is read once.
+    a lag over the customer's whole history. Rows without a time fall in null slices
+    that sort first and whose last time is null, so they never act as a predecessor and
+    the feed is read once; UNTIMED_SLICES of them share a customer's rows without a time.
     """
     rows = clean.select("transaction_id", KEY, "event_time",
-                        F.date_trunc(slice_unit, "event_time").alias("_slice"))
-    in_slice = Window.partitionBy(KEY, "_slice").orderBy("event_time")
+                        F.date_trunc(slice_unit, "event_time").alias("_slice"),
+                        F.when(F.col("event_time").isNull(), F.pmod(F.xxhash64("transaction_id"), F.lit(UNTIMED_SLICES)))
+                        .otherwise(0).alias("_part"))
+    in_slice = Window.partitionBy(KEY, "_slice", "_part").orderBy("event_time")
     rows = rows.withColumn("_prev", F.lag("event_time").over(in_slice))
-    slices = rows.groupBy(KEY, "_slice").agg(F.max("event_time").alias("_slice_last"))
+    slices = rows.groupBy(KEY, "_slice", "_part").agg(F.max("event_time").alias("_slice_last"))
     chain = Window.partitionBy(KEY).orderBy(F.col("_slice").asc_nulls_first())
-    slices = slices.select(F.col(KEY).alias("_skey"), F.col("_slice").alias("_sslice"),
+    slices = slices.select(F.col(KEY).alias("_skey"), F.col("_slice").alias("_sslice"), F.col("_part").alias("_spart"),
                            F.lag("_slice_last").over(chain).alias("_prev_slice_last"))
     prev = F.coalesce(F.col("_prev"), F.col("_prev_slice_last"))
-    on = (F.col(KEY) == F.col("_skey")) & F.col("_slice").eqNullSafe(F.col("_sslice"))
+    on = ((F.col(KEY) == F.col("_skey")) & F.col("_slice").eqNullSafe(F.col("_sslice"))
+          & (F.col("_part") == F.col("_spart")))
     return (rows.join(slices, on, "left")
             .select("transaction_id", KEY, "event_time",
                     (F.timestamp_diff("MICROSECOND", prev, F.col("event_time"))
@@ -222,10 +228,15 @@ def gap_features(clean: DataFrame, slice_unit: str = "hour") -> DataFrame:
 
 # ---------------------------------------------------------------- the 27 features
 
-def unfilled_features(clean: DataFrame, snapshot: str = DEFAULT_SNAPSHOT) -> DataFrame:
-    """All 27 features before the median fill: one aggregate plus the gap table."""
+def unfilled_features(clean: DataFrame, snapshot: str | Column = DEFAULT_SNAPSHOT,
+                      carried: Sequence[Column] = ()) -> DataFrame:
+    """All 27 features before the median fill: one aggregate plus the gap table.
+
+    ``snapshot`` may be an expression over ``carried``, further aggregates of the same rows, where each key has
+    a time of its own.
+    """
     base = (clean.groupBy(KEY)
-            .agg(*_rfm_aggs(), *_amount_aggs(), *_temporal_aggs())
+            .agg(*_rfm_aggs(), *_amount_aggs(), *_temporal_aggs(), *carried)
             .select(KEY, *_rfm_finish(snapshot), *AMOUNT_COLUMNS, *TEMPORAL_COLUMNS))
     gaps = gap_features(clean)
     return _with_diversity(base.join(gaps, KEY, "left"), clean).select(KEY, *FEATURE_COLUMNS)
@@ -259,7 +270,7 @@ def features_for_customers(clean: DataFrame, requested: DataFrame,
     if materialize is not None:
         medians, raw = materialize(medians), materialize(raw)
     features = fill_amount_medians(raw, medians)
-    unmatched = ids.join(clean.select(KEY), KEY, "left_anti")
+    unmatched = ids.join(mine.select(KEY), KEY, "left_anti")
     return features, unmatched
 
 

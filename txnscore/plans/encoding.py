@@ -37,6 +37,18 @@ def information_value(spark: SparkSession, data_dir: str, run_id: str | None = N
     return encoding.information_value(bins)
 
 
+def woe_transform(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
+    """Every customer's features as weights of evidence, for the features with predictive power.
+
+    The fitted bins are written beside the result, so that later customers can be encoded the same way.
+    """
+    feats = checkpointed(customer_feature_table(spark, data_dir))  # fitted on, then transformed
+    labels = evaluation.run_labels(read_table(spark, data_dir, "risk_scores"), run_id)
+    base = output_dir(spark, "woe_transform")
+    fitted = write_table(encoding.fit_woe(feats.join(labels, "customer_id"), FEATURE_COLUMNS), os.path.join(base, "bins"))
+    return encoding.woe_transform(feats, spark.read.parquet(fitted))
+
+
 def knn_impute(spark: SparkSession, data_dir: str) -> DataFrame:
     return imputation.knn_impute(customer_feature_table(spark, data_dir))
 

@@ -13,6 +13,7 @@ import hashlib
 import json
 import os
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -192,16 +193,14 @@ def model_dir(spark: SparkSession, data_dir: str, snapshot: str = DEFAULT_SNAPSH
                         f"{'-'.join(families)}-n{n_iter}-s{seed}")
 
 
-def train_credit_models(spark: SparkSession, data_dir: str, families=training.FAMILIES,
-                        n_iter: int = 10, seed: int = 42, snapshot: str = DEFAULT_SNAPSHOT) -> DataFrame:
-    """Tune every family, pick the best validation AUC (earlier family on ties), test the
-    winner once, log all runs and save every model with the winner marked."""
-    data = split_training_set(training_set(spark, data_dir, snapshot), seed).persist()
-    base = model_dir(spark, data_dir, snapshot, families, n_iter, seed)
+def search_families(spark: SparkSession, data: DataFrame, base: str, cache_of: Callable[[str], str], families=training.FAMILIES,
+                    n_iter: int = 10, seed: int = 42, **meta) -> DataFrame:
+    """Tune every family on the splits of ``data``, pick the best validation AUC (earlier family on ties), test the
+    winner once, log all runs and save the leaderboard and the winner (with ``meta``) under ``base``."""
     rows, tuned = [], {}
     for family in families:
         started = _now()
-        cache = _family_dir(spark, data_dir, family, n_iter, seed, snapshot)
+        cache = cache_of(family)
         try:
             model, run = tune_family(spark, data, family, n_iter, seed, cache)
         except Exception as exc:  # a family that fails is reported, not fatal
@@ -226,17 +225,26 @@ def train_credit_models(spark: SparkSession, data_dir: str, families=training.FA
         test_metrics = {f"test_{k}": v for k, v in tested.items()}
         log_runs(spark, [dict(run_id=uuid.uuid4().hex, run_name=best[0] + "_test", started_at=started, ended_at=_now(),
                               params=run["params"], metrics=test_metrics)], log_path(spark))
-    data.unpersist()
     board = write_table(spark.createDataFrame([tuple(r) for r in rows], LEADERBOARD_SCHEMA),
                         os.path.join(base, "leaderboard"))
     if ok:     # written last: it marks the search as complete
         save_text(spark, json.dumps(dict(
             model_name=best[0], feature_list=list(FEATURE_COLUMNS), metrics={**run["metrics"], **test_metrics},
-            params=run["params"], trained_at=_now().isoformat(), snapshot=snapshot, model_path=path)),
-            os.path.join(base, "winner"))
+            params=run["params"], trained_at=_now().isoformat(), model_path=path, **meta)), os.path.join(base, "winner"))
     return spark.read.parquet(board)
 
 
+def train_credit_models(spark: SparkSession, data_dir: str, families=training.FAMILIES,
+                        n_iter: int = 10, seed: int = 42, snapshot: str = DEFAULT_SNAPSHOT) -> DataFrame:
+    """The leaderboard of all families, trained on the proxy label; the winner is saved for scoring."""
+    data = split_training_set(training_set(spark, data_dir, snapshot), seed).persist()
+    board = search_families(spark, data, model_dir(spark, data_dir, snapshot, families, n_iter, seed),
+                            lambda family: _family_dir(spark, data_dir, family, n_iter, seed, snapshot), families, n_iter, seed,
+                            snapshot=snapshot)
+    data.unpersist()
+    return board
+
+
 def winner(spark: SparkSession, data_dir: str, snapshot: str = DEFAULT_SNAPSHOT) -> tuple[Classifier, dict]:
     """Model and metadata of the full search's winner, training all families if needed."""
     base = model_dir(spark, data_dir, snapshot)

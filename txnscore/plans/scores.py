@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txnscore.sources.sinks import write_table
-from txnscore.streaming.common import latest_version, versions
+from txnscore.streaming.common import upsert_version, versions
 from txnscore.operators import decisions
 from txnscore.session import output_dir
 from txnscore.sources import read_table, write_json
@@ -67,6 +66,10 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.roc_auc(scores(spark, data_dir))
 
 
+def model_drift(spark: SparkSession, data_dir: str, limit: float = 0.25) -> DataFrame:
+    return evaluation.score_drift(scores(spark, data_dir), limit)
+
+
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.confusion_matrix(scores(spark, data_dir))
 
@@ -116,13 +119,10 @@ def current_risk_scores(spark: SparkSession, data_dir: str, table: str | None =
 
     Each call publishes a new version next to the earlier ones, so batches may come in any order and a
     reader of an earlier version is not disturbed."""
-    new = scores(spark, data_dir)
     target = table or output_dir(spark, "current_risk_scores")
     known = versions(spark, target)
-    existing = latest_version(spark, target)
-    merged = (portfolio.current_risk_scores(new) if existing is None
-              else portfolio.upsert_current_scores(existing, new))
-    return spark.read.parquet(write_table(merged, f"{target}/v={known[-1] + 1 if known else 0}"))
+    return upsert_version(spark, target, known[-1] + 1 if known else 0, portfolio.current_risk_scores(scores(spark, data_dir)),
+                          "customer_id", merge=lambda current, new, _: portfolio.latest_per_customer(current.unionByName(new)))
 
 
 def latest_model_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from txnscore.operators import cleaning, decisions, features
 from txnscore.operators.features import DEFAULT_SNAPSHOT
 from txnscore.session import checkpointed, output_dir
 from txnscore.sources import read_table, write_table
+from txnscore.streaming.common import upsert_version, versions
 
 
 def raw_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +29,18 @@ def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean(spark, data_dir)
 
 
+def current_transactions(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Upsert the payments into the current table at ``table`` (a new one if not given), one row per transaction_id.
+
+    Re-sent and corrected payments replace their earlier version. Feeds may come in any order and
+    repeatedly; each call reads and writes only the buckets whose transactions it brings.
+    """
+    target = table or output_dir(spark, "current_transactions")
+    known = versions(spark, target)
+    return upsert_version(spark, target, known[-1] + 1 if known else 0, cleaning.newest_versions(clean(spark, data_dir)),
+                          "transaction_id", merge=lambda current, new, _: cleaning.newest_versions(current.unionByName(new)))
+
+
 def quarantine_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw rows that cannot be used in full, with every reason; written as the
     quarantine table for review."""

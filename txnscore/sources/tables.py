@@ -68,6 +68,15 @@ EXPERIMENT_RUNS_SCHEMA = T.StructType([
     T.StructField("note", T.StringType()),
 ])
 
+LOANS_SCHEMA = T.StructType([
+    T.StructField("loan_id", T.LongType()),
+    T.StructField("customer_id", T.StringType()),
+    T.StructField("issued_at", T.TimestampType()),
+    T.StructField("amount", T.DoubleType()),
+    T.StructField("repaid", T.BooleanType()),
+    T.StructField("days_late", T.IntegerType()),
+])
+
 ROI_SCENARIOS_SCHEMA = T.StructType([
     T.StructField("scenario_id", T.LongType()),
     T.StructField("scenario_name", T.StringType()),
@@ -84,6 +93,7 @@ SCHEMAS = {
     "risk_scores": RISK_SCORES_SCHEMA,
     "feature_attributions": FEATURE_ATTRIBUTIONS_SCHEMA,
     "experiment_runs": EXPERIMENT_RUNS_SCHEMA,
+    "loans": LOANS_SCHEMA,
     "roi_scenarios": ROI_SCENARIOS_SCHEMA,
 }
 

@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
+import json
 import os
 import re
+from collections.abc import Callable
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from txnscore.session import checkpointed
 from txnscore.sources.paths import exists, is_folder, names
 from txnscore.sources.tables import SCHEMAS
 
 BATCH_DIR = "batch_id={}"
+BUCKET = "_bucket"
+TABLE_BUCKETS = 32
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str,
@@ -40,7 +48,21 @@ def read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame:
         if schema is None:
             raise FileNotFoundError(path)
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(path).drop("batch_id")
+    reader = spark.read if schema is None else spark.read.schema(schema)  # batches without rows leave no file to infer from
+    return reader.parquet(path).drop("batch_id")
+
+
+@contextmanager
+def disk_state(spark: SparkSession):
+    """Streaming queries started inside keep their state in RocksDB, which spills to local disk and is checkpointed,
+    instead of in executor memory. A restarted query keeps the store it began with."""
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
 
 
 def run_until_done(writer, checkpoint: str, available_now: bool = True):
@@ -66,18 +88,47 @@ def versions(spark: SparkSession, path: str) -> list[int]:
     return sorted(out)
 
 
+def _manifest(spark: SparkSession, path: str, before: int | None = None) -> dict | None:
+    """Schema and bucket locations of the newest version (below ``before``)."""
+    known = [v for v in versions(spark, path) if before is None or v < before]
+    return json.loads(spark.read.text(os.path.join(path, f"v={known[-1]}")).first()[0]) if known else None
+
+
+def _read_buckets(spark: SparkSession, path: str, manifest: dict, only: set[str] | None = None) -> DataFrame:
+    schema = StructType.fromJson(manifest["schema"])
+    folders = [os.path.join(path, "data", f"v={v}", f"{BUCKET}={b}") for b, v in manifest["buckets"].items() if only is None or b in only]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
 def latest_version(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
-    vs = [v for v in versions(spark, path) if before is None or v < before]
-    if not vs:
-        return None
-    return spark.read.parquet(os.path.join(path, f"v={vs[-1]}"))
-
-
-def upsert_version(spark: SparkSession, path: str, batch_id: int, updates: DataFrame,
-                   key: str) -> None:
-    """Write version ``batch_id`` = the previous version with ``updates`` replacing the
-    rows of their keys. Replaying a batch rewrites the same version from the same
-    previous one, so the result is idempotent."""
-    prev = latest_version(spark, path, before=batch_id)
-    merged = updates if prev is None else prev.join(updates.select(key), key, "left_anti").unionByName(updates)
-    merged.write.mode("overwrite").parquet(os.path.join(path, f"v={batch_id}"))
+    """The table as its newest version (below ``before``) left it; None if there is none."""
+    manifest = _manifest(spark, path, before)
+    return None if manifest is None else _read_buckets(spark, path, manifest)
+
+
+def replace_rows(current: DataFrame, updates: DataFrame, key: str) -> DataFrame:
+    """``current`` with ``updates`` in place of the rows of their keys."""
+    return current.join(updates.select(key), key, "left_anti").unionByName(updates)
+
+
+def upsert_version(spark: SparkSession, path: str, version: int, updates: DataFrame, key: str,
+                   merge: Callable[[DataFrame, DataFrame, str], DataFrame] = replace_rows, buckets: int = TABLE_BUCKETS) -> DataFrame:
+    """Write ``version`` of the table at ``path``: the previous one with ``updates`` merged in by key.
+
+    Keys are dealt to ``buckets`` folders. Only buckets with an update are read and written; a version's manifest
+    says in which version each bucket was last written, and is written last. Earlier versions stay readable,
+    and a repeated version starts from the same previous one, so a replayed batch leaves the same table.
+    All versions of a table must use the same number of buckets. Returns the new version.
+    """
+    updates = checkpointed(updates.withColumn(BUCKET, F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")))
+    touched = {str(row[0]) for row in updates.select(BUCKET).distinct().collect()}  # at most ``buckets``
+    rows, previous = updates.drop(BUCKET), _manifest(spark, path, before=version)
+    located = {} if previous is None else previous["buckets"]
+    merged = rows if previous is None else merge(_read_buckets(spark, path, previous, touched), rows, key)
+    if touched:
+        (merged.withColumn(BUCKET, F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")).repartition(BUCKET)
+         .write.mode("overwrite").partitionBy(BUCKET).parquet(os.path.join(path, "data", f"v={version}")))
+    manifest = {"schema": rows.schema.jsonValue(), "buckets": {**located, **dict.fromkeys(touched, version)}}
+    spark.createDataFrame([(json.dumps(manifest),)], "value string").coalesce(1).write.mode("overwrite").text(
+        os.path.join(path, f"v={version}"))
+    return _read_buckets(spark, path, manifest)

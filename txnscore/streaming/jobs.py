@@ -14,7 +14,7 @@ from txnscore.operators.portfolio import ImpactPolicy
 from txnscore.session import output_dir
 from txnscore.sources import read_table
 from txnscore.streaming.common import (
-    latest_version, read_batches, run_until_done, stream_table, upsert_version, versions, write_batch,
+    disk_state, latest_version, read_batches, run_until_done, stream_table, upsert_version, versions, write_batch,
 )
 
 
@@ -75,8 +75,8 @@ def stream_rfm(spark: SparkSession, data_dir: str, snapshot: str = DEFAULT_SNAPS
     def handle(batch: DataFrame, batch_id: int):
         upsert_version(spark, table, batch_id, batch, "customer_id")
 
-    run_until_done(state.writeStream.outputMode("update").foreachBatch(handle),
-                   os.path.join(base, "_checkpoint"))
+    with disk_state(spark):
+        run_until_done(state.writeStream.outputMode("update").foreachBatch(handle), os.path.join(base, "_checkpoint"))
     current = latest_version(spark, table)
     if current is None:
         return features.rfm(spark.createDataFrame([], cleaning.clean_transactions(
@@ -86,6 +86,9 @@ def stream_rfm(spark: SparkSession, data_dir: str, snapshot: str = DEFAULT_SNAPS
 
 # ---------------------------------------------------------------- daily volume
 
+_PARTIALS = "date date, customer_id string, n long, vol double, n_late long, batch_id int"
+
+
 def _daily_partials(clean: DataFrame, lateness_days: int) -> DataFrame:
     t = F.col("event_time")
     late = F.timestamp_diff("MICROSECOND", t, utc_wall_clock("ingested_at")) \
@@ -129,21 +132,21 @@ def stream_daily_volume(spark: SparkSession, data_dir: str, lateness_days: int =
         write_batch(parts.drop("_seen"), partial_path, batch_id, partition_by=["date"])
         write_batch(batch.agg(F.max(utc_wall_clock("ingested_at")).alias("_h")), horizon_path, batch_id)
         parts.unpersist()
-        hs = spark.read.parquet(horizon_path)
+        hs = spark.read.schema("_h timestamp_ntz, batch_id int").parquet(horizon_path)
         bounds = hs.agg(F.max(F.when(F.col("batch_id") < batch_id, F.col("_h"))).alias("_prev"),
                         F.max("_h").alias("_cur"))
         close = F.date_add(F.col("date"), 1 + lateness_days).cast("timestamp_ntz")
-        all_days = spark.read.parquet(partial_path).groupBy("date").agg(F.min("batch_id").alias("_first"))
+        all_days = spark.read.schema(_PARTIALS).parquet(partial_path).groupBy("date").agg(F.min("batch_id").alias("_first"))
         closing = all_days.crossJoin(F.broadcast(bounds)).where(
             (close <= F.col("_cur")) & (F.col("_prev").isNull() | (close > F.col("_prev")) | (F.col("_first") == batch_id)))
         days = [r["date"] for r in closing.select("date").collect()]   # the few days closing now
         if days:
-            rows = spark.read.parquet(partial_path).where(F.col("date").isin(days))
+            rows = spark.read.schema(_PARTIALS).parquet(partial_path).where(F.col("date").isin(days))
             write_batch(_daily_from_partials(rows), closed_path, batch_id)
 
     src = stream_table(spark, data_dir, "transactions", max_files_per_trigger)
     run_until_done(src.writeStream.foreachBatch(handle), os.path.join(base, "_checkpoint"))
-    return _daily_from_partials(read_batches(spark, partial_path))
+    return _daily_from_partials(read_batches(spark, partial_path, _PARTIALS))
 
 
 # ---------------------------------------------------------------- exposure
@@ -151,7 +154,8 @@ def stream_daily_volume(spark: SparkSession, data_dir: str, lateness_days: int =
 def stream_exposure(spark: SparkSession, data_dir: str, policy: ImpactPolicy = ImpactPolicy(),
                     out: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Running predictions, approvals and exposure of live scores: streaming
-    de-duplication by score_id feeding a checkpointed global aggregate."""
+    de-duplication by score_id feeding a checkpointed global aggregate. The ids seen so
+    far are kept on disk, as they grow with the feed."""
     base = _base(spark, "stream_exposure", out)
     result = os.path.join(base, "totals")
     p = F.col("risk_probability")
@@ -166,8 +170,8 @@ def stream_exposure(spark: SparkSession, data_dir: str, policy: ImpactPolicy = I
     def handle(batch: DataFrame, batch_id: int):
         batch.write.mode("overwrite").parquet(result)
 
-    run_until_done(totals.writeStream.outputMode("complete").foreachBatch(handle),
-                   os.path.join(base, "_checkpoint"))
+    with disk_state(spark):
+        run_until_done(totals.writeStream.outputMode("complete").foreachBatch(handle), os.path.join(base, "_checkpoint"))
     t = spark.read.parquet(result)
     return t.select("predictions", "approvals", "exposure",
                     (F.col("approvals") * policy.average_loan * policy.interest).alias("expected_profit"),
@@ -221,12 +225,12 @@ def incremental_customer_features(spark: SparkSession, data_dir: str, snapshot:
     def handle(batch: DataFrame, batch_id: int):
         fresh = cleaning.clean_transactions(batch).withColumn("_cb", bucket)
         write_batch(fresh, seen_path, batch_id, partition_by=["_cb"])
-        mine = spark.read.parquet(os.path.join(seen_path, f"batch_id={batch_id}"))
+        mine = spark.read.schema(fresh.schema).parquet(os.path.join(seen_path, f"batch_id={batch_id}"))
         touched = mine.select("customer_id", "_cb").distinct()
         buckets = [r["_cb"] for r in touched.select("_cb").distinct().collect()]   # at most CUSTOMER_BUCKETS
         # only the touched customers' buckets are read from the history
-        history = spark.read.parquet(seen_path).where(F.col("_cb").isin(buckets))
-        rows = history.join(touched.select("customer_id"), "customer_id", "left_semi").drop("_cb", "batch_id")
+        history = spark.read.schema(fresh.schema).parquet(seen_path).where(F.col("_cb").isin(buckets))
+        rows = history.join(touched.select("customer_id"), "customer_id", "left_semi").drop("_cb")
         upsert_version(spark, table, batch_id, features.unfilled_features(rows, snapshot), "customer_id")
 
     src = stream_table(spark, data_dir, "transactions", max_files_per_trigger)
