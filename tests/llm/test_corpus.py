@@ -124,6 +124,13 @@ def test_benchmark_items_are_found_with_small_changes(spark, docs, nothing):
     assert contamination.contaminated(nothing, bench).count() == 0
 
 
+def test_short_benchmark_items_are_found_whole(spark):
+    bench = spark.createDataFrame([(1, "Velka?"), (2, "red stone gate"), (3, "a b c d e f"), (4, " ")], "item_id long, text string")
+    made = spark.createDataFrame([(1, "the red, stone gate of velka"), (2, "a b c d e f red stone"), (3, "gate")], "doc_id long, text string")
+    found = contamination.contaminated(made, bench).collect()
+    assert {(r.doc_id, r.item_id, r.start_word) for r in found} == {(1, 1, 5), (1, 2, 1), (2, 3, 0)}
+
+
 def test_toxicity_on_unseen_documents(spark, nothing):
     bad = ["grumblot", "snarkwort", "vexhound"]  # invented insults
     table = []
@@ -155,6 +162,15 @@ def test_shards_differ_by_one_row_and_the_curve_is_whole(docs, nothing):
     assert sharding.shard_documents(nothing, 7).count() == 0
 
 
+def test_text_dimensions_count_by_their_whole_value(spark):
+    rows = [(i, f"https://www.example.com/{i % 16:02d}") for i in range(800)] + [(800, None)]
+    frame = spark.createDataFrame(rows, "id long, site string")
+    cuts = sharding._text_cuts(frame, "site", [i / 16 for i in range(1, 16)])
+    assert sorted(cuts) == [f"https://www.example.com/{i:02d}" for i in range(1, 16)]
+    got = sharding.hilbert_shards(frame, ["site"], ["id"], 16).toPandas()
+    assert got.groupby("shard").site.nunique().max() <= 3 and len(got) == 801
+
+
 def test_packing_round_trip(docs, rows, nothing):
     from tokenizers import Tokenizer
 
@@ -227,6 +243,14 @@ def test_words_before_emails_and_phones_reveal_identifiers(spark):
     assert [text[s.start:s.end] for s in spans] == ["AB123456", "x-77-120.45"]
 
 
+def test_long_words_of_ordinary_text_are_counted(spark):
+    # addresses and identifiers are made up for the test
+    word = "x" * 80
+    table = [*((i, f"{word} 10.0.0.{i}") for i in range(20)), (998, f"{word} plain " * 30), (999, f"{word} AB123456")]
+    found = personal.personal_data(spark.createDataFrame(table, "doc_id long, text string"))
+    assert found.where("doc_id = 999").first().spans == []
+
+
 def test_trust_in_contexts_does_not_grow_with_the_table(spark):
     # addresses and identifiers are made up for the test
     text = "account AB123456 with AB123457 half: AB123458"

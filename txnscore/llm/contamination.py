@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,10 +21,10 @@ def words(text: str) -> Column:
     return F.split(F.lower(F.coalesce(F.col(text).cast("string"), F.lit(""))), WORD_BREAKS)
 
 
-def shingle_hashes(column: Column) -> Column:
-    """The hash of every SHINGLE_WORDS consecutive words, by place; none for a shorter text."""
-    last = F.size(column) - SHINGLE_WORDS
-    each = F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(*[F.get(column, i + k) for k in range(SHINGLE_WORDS)]))
+def shingle_hashes(column: Column, length: int = SHINGLE_WORDS) -> Column:
+    """The hash of every ``length`` consecutive words, by place; none for a shorter text."""
+    last = F.size(column) - length
+    each = F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(*[F.get(column, i + k) for k in range(length)]))
     return F.when(last >= 0, each)
 
 
@@ -57,19 +59,24 @@ def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     is returned.
 
     A window without any shingle of the benchmark has similarity 0, so windows are taken only where such
-    a shingle stands, in line with its place in the item. Null and short texts contain nothing, items of
-    fewer than five words are never reported, repeated rows count once, other columns are ignored.
+    a shingle stands, in line with its place in the item. Null and empty texts contain nothing, items of
+    fewer than five words are found where all their words stand in a row, repeated rows count once, other columns are ignored.
     """
     items = checkpointed(benchmark.select(F.col("item_id").cast("long").alias("item_id"),
                                           F.filter(words("text"), lambda w: w != "").alias("item"))
-                         .where(F.size("item") >= SHINGLE_WORDS).distinct())
+                         .where(F.size("item") > 0).distinct())
     length = F.size("item")
-    known = items.select(length.alias("length"), F.posexplode(shingle_hashes(F.col("item"))).alias("q", "shingle"))
+    # an item of fewer words is one shingle, and only items with such lengths need the documents' shorter runs
+    short = sorted(r[0] for r in items.where(length < SHINGLE_WORDS).select(length).distinct().collect())
+    known = reduce(DataFrame.union, [
+        items.where(length == k if k < SHINGLE_WORDS else length >= k).select(
+            length.alias("length"), F.posexplode(shingle_hashes(F.col("item"), k)).alias("q", "shingle")) for k in [*short, SHINGLE_WORDS]])
     # written and counted, so that Spark knows the size and broadcasts it only below its own threshold
     known = checkpointed(known.distinct())
     small = known.count() < 1_000_000
     split = documents.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), words("text").alias("w"))
-    places = split.select("doc_id", F.posexplode(shingle_hashes(F.col("w"))).alias("p", "shingle"))
+    places = reduce(DataFrame.union, [split.select("doc_id", F.posexplode(shingle_hashes(F.col("w"), k)).alias("p", "shingle"))
+                                      for k in [*short, SHINGLE_WORDS]])
     starts = (places.join(F.broadcast(known) if small else known, "shingle")
               .select("doc_id", "length", F.greatest(F.col("p") - F.col("q"), F.lit(0)).alias("start"))
               .groupBy("doc_id").agg(F.collect_set(F.struct("start", "length")).alias("starts")))

@@ -21,15 +21,21 @@ ROUNDS = 3
 CONFIDENCE = 0.9
 ORDINARY = 0.2
 CONTEXT_CHARACTERS = 60
+WHITE_SPACE = " \t\n\x0b\f\r"
 
 
 def matches(text: Column, pattern: str) -> Column:
     """Every match, leftmost first and without overlap: ``start``, ``end`` (code points), ``value`` and ``before``,
-    the last characters in front of it."""
+    what stands in front of it."""
     found = F.regexp_extract_all(text, F.lit(f"({pattern})"), F.lit(1))
     parts = F.arrays_zip(found.alias("value"), F.split(text, pattern, -1).alias("gap"))
     none = F.array().cast("array<struct<start:int,end:int,value:string,before:string>>")
-    last = lambda *x: F.substring(F.concat(*x), -CONTEXT_CHARACTERS, CONTEXT_CHARACTERS)
+
+    def last(*texts: Column) -> Column:
+        """The end of the last word and, after white space, one space."""
+        whole = F.concat(*texts)
+        word = F.rtrim(whole, F.lit(WHITE_SPACE))
+        return F.concat(F.substring(word, -CONTEXT_CHARACTERS, CONTEXT_CHARACTERS), F.when(word != whole, " ").otherwise(""))
 
     def add(state: Column, part: Column) -> Column:
         start = state["at"] + F.length(part["gap"])
@@ -84,10 +90,11 @@ def trusted_contexts(candidates: DataFrame, texts: DataFrame) -> DataFrame:
     follows the context). A context is trusted if a share of CONFIDENCE of its different values are seeds or stand
     after another trusted context too, which is settled in ROUNDS rounds. Words that stand before ordinary text in
     more than a share ORDINARY of their places in ``texts(text)`` never are. Both are shares, so they do not depend on
-    the size of the table; nine seeds are the least that let one unknown value in.
+    the size of the table; nine seeds are the least that let one unknown value in. Words of more than
+    CONTEXT_CHARACTERS characters are told apart by their ends, here and in ``candidates``.
     """
-    words = (texts.select(F.explode(F.split(F.lower("text"), r"\s+")).alias("context"))
-             .where(F.length("context").between(1, CONTEXT_CHARACTERS)).groupBy("context").agg(F.count("*").alias("words")))
+    words = (texts.select(F.explode(F.split(F.lower("text"), r"\s+")).alias("context")).where("context <> ''")
+             .select(F.substring("context", -CONTEXT_CHARACTERS, CONTEXT_CHARACTERS).alias("context")).groupBy("context").agg(F.count("*").alias("words")))
     edges = candidates.where("context <> ''").groupBy("context", "value").agg(
         F.max("seed").alias("known"), F.count("*").alias("n"), F.count_if("apart").alias("apart"))
     places = edges.groupBy("context").agg(F.sum("n").alias("n"), F.sum("apart").alias("apart"))

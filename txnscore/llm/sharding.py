@@ -6,7 +6,7 @@ from itertools import accumulate
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,27 +40,42 @@ def hilbert_index(cells: list[np.ndarray], bits: int) -> np.ndarray:
     return index
 
 
-def _number(frame: DataFrame, column: str):
-    """The column as a number in the same order; text counts by its first seven bytes."""
-    if isinstance(frame.schema[column].dataType, T.NumericType):
-        return F.col(column).cast("double")
-    head = F.substring(F.encode(F.col(column).cast("string"), "UTF-8"), 1, 7)
-    return F.conv(F.rpad(F.hex(head), 14, "0"), 16, 10).cast("double")
+def _text_cuts(frame: DataFrame, column: str, steps: list[float]) -> list[str]:
+    """The values of a text column at the given quantiles of its rows, by whole text.
+
+    Rows are counted per value; the values are then sorted over all tasks, and each task starts from the
+    number of rows before it. Only the cuts and one number per task reach the driver.
+    """
+    counted = frame.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).agg(F.count("*").alias("n"))
+    values = checkpointed(counted.repartitionByRange("value").withColumn("part", F.spark_partition_id()))
+    sizes = dict(values.groupBy("part").agg(F.sum("n")).collect())
+    before = dict(zip(sorted(sizes), accumulate([0, *(sizes[p] for p in sorted(sizes))]), strict=False))
+    if not sizes:
+        return []
+    offsets = frame.sparkSession.createDataFrame([*before.items()], "part int, before long")
+    end = F.col("before") + F.sum("n").over(Window.partitionBy("part").orderBy("value"))
+    targets = F.array(*[F.lit(int(s * sum(sizes.values()))) for s in steps])
+    placed = values.join(F.broadcast(offsets), "part").select("value", "n", end.alias("end"))
+    return [r[0] for r in placed.where(F.exists(targets, lambda t: (t >= F.col("end") - F.col("n")) & (t < F.col("end")))).select("value").collect()]
 
 
 def hilbert_shards(frame: DataFrame, dimensions: list[str], tie: list[str], shards: int) -> DataFrame:
     """Add ``shard`` (0 to shards - 1) and ``slot`` (place in the shard, from 0) to every row.
 
-    Each dimension is cut at its quantiles into ``2**BITS`` steps (nulls go first), rows are sorted by
+    Each dimension, a number or a text, is cut at its quantiles into ``2**BITS`` steps (nulls go first), rows are sorted by
     their cell's place on the Hilbert curve and then by ``tie``, and the sorted rows are cut into runs
     whose sizes differ by one row at most. Repeated rows each get a slot of their own. With fewer rows
     than shards some shards stay empty. ``frame`` should carry only the columns that the result needs.
     """
     ship_package(frame.sparkSession)
     names = [f"_axis{i}" for i in range(len(dimensions))]
-    numbered = checkpointed(frame.withColumns({n: _number(frame, d) for n, d in zip(names, dimensions, strict=True)}))
+    numeric = [isinstance(frame.schema[d].dataType, T.NumericType) for d in dimensions]
+    numbered = checkpointed(frame.withColumns({n: F.col(d).cast("double" if number else "string")
+                                               for n, d, number in zip(names, dimensions, numeric, strict=True)}))
     steps = [i / (1 << BITS) for i in range(1, 1 << BITS)]
-    cuts = numbered.agg(*[F.percentile_approx(n, steps, 10_000).alias(n) for n in names]).first()
+    numbers = [n for n, number in zip(names, numeric, strict=True) if number]
+    cuts = numbered.agg(F.count("*"), *[F.percentile_approx(n, steps, 10_000).alias(n) for n in numbers]).first().asDict()
+    cuts |= {n: _text_cuts(numbered, n, steps) for n in names if n not in numbers}
 
     @F.pandas_udf("long")
     def place(cells: pd.DataFrame) -> pd.Series:
@@ -88,7 +103,8 @@ def shard_documents(documents: DataFrame, shards: int) -> DataFrame:
 
     Returns ``doc_id, size, text_crc32, law, shard, slot, grown_shard``: ``size`` is the text's UTF-8 bytes
     (null: none) plus 16, ``law`` is ``rows`` as shards hold equal numbers of rows, and ``grown_shard`` is
-    null as one more shard would move all cuts. Equal texts of one cell stay together.
+    null as one more shard would move all cuts. Equal texts of one cell follow each other; those of different
+    sources, languages or lengths may lie in different shards.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = documents.select(
