@@ -2,7 +2,7 @@
 
 The package turns raw payment transactions into per-customer features, derives a proxy
 risk label by clustering recency / frequency / monetary value, trains and evaluates
-classifiers with MLlib, converts probabilities into credit scores and loan offers, explains
+classifiers, converts probabilities into credit scores and loan offers, explains
 scores with Shapley attributions and profiles the data and the portfolio.
 
 Layout:
