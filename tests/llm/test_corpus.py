@@ -78,6 +78,15 @@ def test_repeated_lines_leave_later_documents(spark, docs, nothing):
     assert lines.deduplicate_lines(nothing).count() == 0
 
 
+def test_line_removal_tells_texts_with_one_id_apart_and_keeps_columns(spark):
+    line = prose(12, 8)
+    made = spark.createDataFrame([(1, line, 77), (2, f"{line}\nown line of the long text\n{line}", 77), (2, "short", 77)],
+                                 "doc_id long, text string, n_lines int")
+    got = lines.deduplicate_lines(made)
+    assert got.columns == ["doc_id", "text", "n_lines", "n_lines_", "n_removed"]
+    assert sorted(map(tuple, got.collect())) == [(1, line, 77, 1, 0), (2, "own line of the long text", 77, 3, 2), (2, "short", 77, 1, 0)]
+
+
 def test_short_lines_changed_in_the_middle_match_all_pairs(spark):
     made, pick = [], random.Random(21)
     for i in range(60):

@@ -46,7 +46,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     sets = checkpointed(rows.where("n_shingles > 0 and doc_id is not null").groupBy("d1", "d2")
                         .agg(F.min("doc_id").alias("id"), F.any_value("bands").alias("bands")))
     linked = similar_components(stars(sets.select("id", "bands")),
-                                lambda found: source.withColumnRenamed("doc_id", "id").join(found, "id"),
+                                lambda found: checkpointed(source.withColumnRenamed("doc_id", "id").join(found, "id")),
                                 lambda texts: word_sets(texts, shingle_words), percent)
     least = linked.join(linked.groupBy("component").agg(F.min("id").alias("least")), "component").select("id", "least")
     of_set = sets.join(least, "id", "left").select("d1", "d2", F.coalesce("least", "id").alias("least"))

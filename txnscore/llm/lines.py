@@ -18,6 +18,7 @@ from txnscore.session import checkpointed, ship_package
 SHINGLE_CHARACTERS, PERCENT = 5, 80
 BINS, BANDS, ROWS = 128, 18, 6
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
+RECENT = 1 << 18  # lines a task remembers, so that a common line is not sent again by every chunk
 
 
 def plain_lines(texts: list[bytes]) -> tuple[list[bytes], np.ndarray]:
@@ -59,16 +60,24 @@ def line_sets(lines: list[bytes]) -> list[np.ndarray]:
     if not lines:
         return []
     values, counts = shingles(lines)
-    return [np.unique(x) for x in np.split(values, np.cumsum(counts)[:-1])]
+    out, start = [], 0
+    for end in np.cumsum(counts).tolist():
+        ordered = np.sort(values[start:end])
+        first = np.ones(len(ordered), dtype=bool)
+        np.not_equal(ordered[1:], ordered[:-1], out=first[1:])
+        out.append(ordered[first])
+        start = end
+    return out
 
 
 def duplicate_lines(documents: DataFrame) -> DataFrame:
-    """``(doc_id, line)`` of every line of ``documents(doc_id, text)`` that repeats an earlier one.
+    """``(doc_id, version, line)`` of every line of ``documents(doc_id, text)`` that repeats an earlier one.
 
-    ``line`` counts from 0. Lines are cut at ``\\n``; white-space runs count as one space and A-Z is
-    lower-cased. Lines are alike if the exact Jaccard similarity of their shingles of five characters is at
-    least 0.8; of each connected group of lines the first by (doc_id, line) stays. Blank lines never
-    count as repeated; rows with a null doc_id are left out.
+    ``version`` is ``xxhash64(text)``, which tells apart different texts with one doc_id. ``line`` counts from 0.
+    Lines are cut at ``\\n``; white-space runs count as one space and A-Z is lower-cased. Lines are alike if the
+    exact Jaccard similarity of their shingles of five characters is at least 0.8; of each connected group of
+    lines the first by (doc_id, version, line) stays. Blank lines never count as repeated; rows with a null
+    doc_id are left out.
     """
     spark = documents.sparkSession
     ship_package(spark)
@@ -76,12 +85,16 @@ def duplicate_lines(documents: DataFrame) -> DataFrame:
                                                           F.col("text").cast("string").alias("text"))
 
     def bands(batches):
+        recent = np.arange(RECENT) ^ 1  # no id has the place where its own value stands now
         for _, texts in chunks(batches):
             lines = [*{x for x in plain_lines(texts)[0] if x}]
-            if lines:
-                values, counts = shingles(lines)
+            ids = digests(lines)
+            new = np.flatnonzero(recent[ids & (RECENT - 1)] != ids)
+            recent[ids & (RECENT - 1)] = ids
+            if len(new):
+                values, counts = shingles([lines[i] for i in new])
                 keys = band_keys(signatures(mix(values), counts, BINS), BANDS, ROWS)
-                yield pa.RecordBatch.from_arrays([pa.array(np.repeat(digests(lines), BANDS)), pa.array(keys.reshape(-1))],
+                yield pa.RecordBatch.from_arrays([pa.array(np.repeat(ids[new], BANDS)), pa.array(keys.reshape(-1))],
                                                  names=["id", "key"])
 
     def places(batches):
@@ -90,8 +103,8 @@ def duplicate_lines(documents: DataFrame) -> DataFrame:
             keep = np.flatnonzero([len(x) > 0 for x in lines])
             number = np.arange(len(lines)) - np.repeat(np.cumsum(counts) - counts, counts)
             yield pa.RecordBatch.from_arrays(
-                [rows.column("doc_id").take(pa.array(np.repeat(np.arange(len(texts)), counts)[keep])),
-                 pa.array(number[keep], pa.int32()), pa.array(digests(lines)[keep])], names=["doc_id", "line", "id"])
+                [*(rows.column(c).take(pa.array(np.repeat(np.arange(len(texts)), counts)[keep])) for c in ("doc_id", "version")),
+                 pa.array(number[keep], pa.int32()), pa.array(digests(lines)[keep])], names=["doc_id", "version", "line", "id"])
 
     # one shuffle of the keys, as they outweigh everything else here
     bucket = Window.partitionBy("key")
@@ -112,15 +125,19 @@ def duplicate_lines(documents: DataFrame) -> DataFrame:
                                                  names=["id", "text"])
 
         lines = source.mapInArrow(pick, "id long, text binary").groupBy("id").agg(F.min("text").alias("text"))
-        return lines.join(found, "id")
+        texts = checkpointed(lines.join(found, "id"))
+        wanted.destroy()
+        return texts
 
     linked = similar_components(edges, fetch, line_sets, PERCENT)
-    lines = checkpointed(source.mapInArrow(places, "doc_id long, line int, id long"))
-    first = lines.groupBy("id").agg(F.min(F.struct("doc_id", "line")).alias("first"))
+    lines = checkpointed(source.withColumn("version", F.xxhash64("text"))
+                         .mapInArrow(places, "doc_id long, version long, line int, id long"))
+    place = F.struct("doc_id", "version", "line")
+    first = lines.groupBy("id").agg(F.min(place).alias("first"))
     stays = checkpointed(first.join(linked, "id", "left").withColumn("component", F.coalesce("component", "id")))
     least = stays.join(linked.select("component").distinct(), "component").groupBy("component").agg(F.min("first").alias("least"))
     stays = stays.join(least, "component", "left").select("id", F.coalesce("least", "first").alias("first"))
-    return lines.join(stays, "id").where(F.struct("doc_id", "line") != F.col("first")).select("doc_id", "line")
+    return lines.join(stays, "id").where(place != F.col("first")).select("doc_id", "version", "line")
 
 
 def free_name(frame: DataFrame, name: str) -> str:
@@ -136,14 +153,17 @@ def deduplicate_lines(documents: DataFrame) -> DataFrame:
     (lines before) and ``n_removed``.
 
     See ``duplicate_lines`` for what counts as repeated. All rows and columns stay; a text whose every
-    line repeats earlier ones becomes empty and a null text stays null with 0 lines. Columns of the
-    input named ``n_lines`` or ``n_removed`` are replaced.
+    line repeats earlier ones becomes empty and a null text stays null with 0 lines. Rows equal in doc_id
+    and text lose the same lines. If the input has a column ``n_lines`` or ``n_removed``, it stays and the new
+    one's name gets a ``_`` at its end.
     """
-    documents = documents.drop("n_lines", "n_removed")
-    removed, key = free_name(documents, "removed"), free_name(documents, "removed_id")
-    lists = duplicate_lines(documents).groupBy(F.col("doc_id").alias(key)).agg(F.collect_list("line").alias(removed))
-    joined = documents.join(lists, documents["doc_id"] == lists[key], "left").drop(key)
-    joined = joined.withColumn("text", F.col("text").cast("string"))
+    documents = documents.withColumn("text", F.col("text").cast("string"))
+    removed, key, version, before_name, taken_name = (
+        free_name(documents, x) for x in ("removed", "removed_id", "removed_version", "n_lines", "n_removed"))
+    lists = (duplicate_lines(documents).groupBy(F.col("doc_id").alias(key), F.col("version").alias(version))
+             .agg(F.collect_set("line").alias(removed)))
+    same = (documents["doc_id"] == lists[key]) & (F.xxhash64(documents["text"]) == lists[version])
+    joined = documents.join(lists, same, "left").drop(key, version)
 
     def strip(batches):
         for rows, texts in chunks(batches):
@@ -162,8 +182,8 @@ def deduplicate_lines(documents: DataFrame) -> DataFrame:
                        for i in range(rows.num_columns) if rows.schema.names[i] != removed]
             yield pa.RecordBatch.from_arrays(
                 [*columns, pa.array(before, pa.int64()), pa.array(taken, pa.int64())],
-                names=[*(n for n in rows.schema.names if n != removed), "n_lines", "n_removed"])
+                names=[*(n for n in rows.schema.names if n != removed), before_name, taken_name])
 
-    schema = T.StructType([*joined.drop(removed).schema, T.StructField("n_lines", T.LongType()),
-                           T.StructField("n_removed", T.LongType())])
+    schema = T.StructType([*joined.drop(removed).schema, T.StructField(before_name, T.LongType()),
+                           T.StructField(taken_name, T.LongType())])
     return joined.mapInArrow(strip, schema)

@@ -116,9 +116,9 @@ def similar_components(edges: DataFrame, fetch: Callable[[DataFrame], DataFrame]
                        sets_of: Callable[[list[bytes]], list[np.ndarray]], percent: int) -> DataFrame:
     """``(id, component)`` of every item that has a link, by exact Jaccard similarity of at least
     ``percent`` hundredths. ``edges`` are the candidates' stars; ``fetch`` adds each candidate's ``text`` to
-    a table with ``id``; ``sets_of`` turns texts into sorted shingle sets."""
+    a table with ``id`` and returns it checkpointed; ``sets_of`` turns texts into sorted shingle sets."""
     groups = checkpointed(candidate_groups(edges))
-    members = checkpointed(fetch(groups).select("id", "grp", "weight", F.col("text").cast("binary").alias("text")))
+    members = fetch(groups).select("id", "grp", "weight", F.col("text").cast("binary").alias("text"))
     hubs = (members.groupBy("grp").agg(F.max(F.struct("weight", "id")).alias("top"), F.count("*").alias("n"))
             .select("grp", F.col("top.id").alias("hub"), "n"))
     hub_sets = members.select(F.col("id").alias("hub"), F.col("text").alias("hub_text")).join(hubs, "hub")
