@@ -35,12 +35,14 @@ def brute_knn(rows, cols, k=5):
     return out
 
 
-def test_knn_impute_matches_brute_force(spark):
+def test_knn_impute_matches_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(imputation, "GROUP_ROWS", 7)
     rng = np.random.default_rng(5)
     cols = ["a", "b", "c", "d"]
     rows = []
     for i in range(60):
         vals = [float(v) for v in rng.integers(0, 6, 4)]       # small integers: many distance ties
+        vals[3] *= 20                                          # a wide column, where few ranges are near
         for c in range(4):
             if rng.random() < 0.25:
                 vals[c] = None
@@ -48,7 +50,7 @@ def test_knn_impute_matches_brute_force(spark):
     rows.append(("ALLNULL", None, None, None, None))
     df = spark.createDataFrame(rows, "customer_id string, a double, b double, c double, d double")
     want = brute_knn(rows, cols)
-    for got_df in (imputation.knn_impute(df, cols, block_rows=7),
+    for got_df in (imputation.knn_impute(df, cols), imputation.knn_impute(df, cols, axis="d"),
                    imputation.knn_impute_approx(df, cols, max_donors=1000)):
         got = {r.customer_id: [r[c] for c in cols] for r in got_df.collect()}
         assert set(got) == set(want)
