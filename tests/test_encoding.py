@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from txnscore.operators import encoding, imputation
+from txnscore.plans import encoding as plans
 
 
 def brute_knn(rows, cols, k=5):
@@ -58,6 +59,24 @@ def test_knn_impute_matches_brute_force(spark, monkeypatch):
             assert got[key] == pytest.approx(list(vals)), key
 
 
+def test_fill_takes_donors_from_the_fitting_customers_only(spark):
+    schema = "customer_id string, a double, b double"
+    rows = [("A", 1.0, None), ("B", 1.0, 100.0), ("C", 2.0, 10.0), ("D", 5.0, 20.0), ("E", None, None)]
+    df = spark.createDataFrame(rows, schema)
+    got = {r[0]: r[1:] for r in imputation.knn_impute(df, ["a", "b"], k=1, donors=df.where("customer_id in ('C', 'D')")).collect()}
+    assert got == {"A": (1.0, 10.0), "B": (1.0, 100.0), "C": (2.0, 10.0), "D": (5.0, 20.0), "E": (3.5, 15.0)}
+    nobody = df.where("false")
+    assert imputation.knn_impute(nobody, ["a", "b"]).count() == 0
+
+
+def test_preprocessing_is_fitted_on_the_given_customers(spark, small_dir):
+    ids = spark.read.parquet(f"{small_dir}/transactions.parquet").select("customer_id").distinct()
+    fit = ids.where("xxhash64(customer_id) % 2 = 0")
+    out = plans.preprocess_features(spark, small_dir, fit).join(fit, "customer_id", "left_semi").toPandas()
+    assert len(out) > 5 and not out.isna().any().any()
+    assert out["Recency"].mean() == pytest.approx(0, abs=1e-9) and out["Recency"].std(ddof=0) == pytest.approx(1)
+
+
 def brute_woe(values, labels, max_bins=20):
     vals = np.array(values, dtype=float)
     y = np.array(labels)
