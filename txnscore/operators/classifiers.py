@@ -154,7 +154,10 @@ class Classifier:
         x = self.filled(x)
         if not self.trees:
             return _sigmoid(self.intercept + x @ self.coefficients)
-        total = sum(tree.predict(x) for tree in self.trees)
+        return self.from_total(sum(tree.predict(x) for tree in self.trees))
+
+    def from_total(self, total: np.ndarray) -> np.ndarray:
+        """Class-1 probability from the sum of all trees' values."""
         return _sigmoid(self.intercept + total) if self.boosted else total / len(self.trees)
 
     def importances(self) -> list[tuple[str, float]]:

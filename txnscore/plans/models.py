@@ -335,14 +335,18 @@ def publish_scoring_model(spark: SparkSession, data_dir: str, snapshot: str = DE
     return info.crossJoin(diff)
 
 
-def background_sample(spark: SparkSession, data_dir: str, n: int = 100, seed: int = 42,
-                      snapshot: str = DEFAULT_SNAPSHOT) -> DataFrame:
+def seeded_sample(feats: DataFrame, n: int = 100, seed: int = 42) -> DataFrame:
     """Up to n customers in seeded hash order (a top-n, the same for any partitioning)."""
-    feats = features.customer_features(clean(spark, data_dir), snapshot)
     h = F.xxhash64(F.lit(seed), F.col("customer_id"))
     return feats.withColumn("_h", h).orderBy("_h", "customer_id").limit(n).drop("_h")
 
 
+def background_sample(spark: SparkSession, data_dir: str, n: int = 100, seed: int = 42,
+                      snapshot: str = DEFAULT_SNAPSHOT) -> DataFrame:
+    """Features of a seeded sample of customers, which stand for absent features in explanations."""
+    return seeded_sample(features.customer_features(clean(spark, data_dir), snapshot), n, seed)
+
+
 # ---------------------------------------------------------------- Shapley attributions
 
 def _tree_model(spark: SparkSession, data_dir: str, snapshot: str) -> tuple[str, Classifier]:
@@ -364,14 +368,17 @@ def shap_tree(spark: SparkSession, data_dir: str, snapshot: str = DEFAULT_SNAPSH
     return spark.read.parquet(out)
 
 
-def shap_kernel(spark: SparkSession, data_dir: str, n_coalitions: int = 64, seed: int = 42,
-                snapshot: str = DEFAULT_SNAPSHOT) -> DataFrame:
+def shap_kernel(spark: SparkSession, data_dir: str, n_coalitions: int | None = None, seed: int = 42,
+                snapshot: str = DEFAULT_SNAPSHOT, tolerance: float = 0.01) -> DataFrame:
     """Model-agnostic attributions of the winner's probability for every customer, with
-    absent features drawn from the background sample."""
-    from txnscore.operators.kernelshap import kernel_attributions
+    absent features drawn from the background sample. Without ``n_coalitions``, as many are taken as bring the
+    standard error on the background customers down to ``tolerance``."""
+    from txnscore.operators.kernelshap import enough_coalitions, kernel_attributions
     model, meta = winner(spark, data_dir, snapshot)
-    feats = features.customer_features(clean(spark, data_dir), snapshot)
-    bg = background_sample(spark, data_dir, seed=seed, snapshot=snapshot)
+    feats = checkpointed(features.customer_features(clean(spark, data_dir), snapshot))   # read by sample, pilot and result
+    bg = checkpointed(seeded_sample(feats, seed=seed))
+    if n_coalitions is None:
+        n_coalitions = enough_coalitions(model, bg, bg, tolerance, seed=seed)
     attr = kernel_attributions(model, feats, bg, n_coalitions, seed)
     out = write_table(attr.select(F.lit(meta["model_name"]).alias("model_name"), "*"),
                       output_dir(spark, "shap_kernel"))
