@@ -105,3 +105,14 @@ def test_clusters_settle_or_raise(spark):
     assert [means[i] for i in range(2)] == [c[0] for c in centers]
     with pytest.raises(RuntimeError):
         _polish(points, ["x"], [[0.0], [1.0]], max_iter=1)
+
+
+def test_clustering_tasks_do_not_grow_with_the_table(spark, monkeypatch):
+    seen, fit = [], labels.KMeans.fit
+    monkeypatch.setattr(labels.KMeans, "fit", lambda self, points: seen.append(points.rdd.getNumPartitions()) or fit(self, points))
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(0, 300, 1, 5 * cores).select(F.col("id").cast("string").alias("customer_id"),
+                                                    *[(F.col("id") % 3 * 10 + F.col("id") / 1000).alias(c) for c in labels.LOG_RFM])
+    found = labels.rfm_clusters(rows, starts=2).assignments
+    assert sorted(r["count"] for r in found.groupBy("Cluster").count().collect()) == [100, 100, 100]
+    assert len(seen) == 2 and max(seen) <= cores
