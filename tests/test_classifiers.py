@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from txnscore.operators import classifiers
 from txnscore.operators.classifiers import Classifier, Limits, auc, bin_features, fit_classifier, grow_tree
 from txnscore.operators.training import FAMILIES, WEIGHTED, sample_settings
 
@@ -77,3 +78,13 @@ def test_auc_counts_pairs():
     a, b = s[y == 1][:, None], s[y == 0][None, :]
     assert auc(y, s) == pytest.approx(((a > b) + 0.5 * (a == b)).mean())
     assert auc(np.ones(4, dtype=int), np.arange(4.0)) is None
+
+
+def test_columns_that_order_rows_alike_are_searched_once(monkeypatch):
+    x, y = data()
+    x = np.nan_to_num(x)
+    x = np.column_stack([x, np.exp(x[:, 0])])
+    widths, grow = [], classifiers.grow_tree
+    monkeypatch.setattr(classifiers, "grow_tree", lambda bins, *rest: widths.append(bins.shape[1]) or grow(bins, *rest))
+    fit_classifier("gradient_boosting", {"n_estimators": 3, "learning_rate": 0.1, "max_depth": 3}, list("abcde"), x, y, False)
+    assert widths == [4, 4, 4]
