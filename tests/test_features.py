@@ -107,3 +107,14 @@ def test_csv_export_reads_like_parquet(spark, small_dir, tmp_path):
     a = cleaning.clean_transactions(raw).select("transaction_id", "amount", "event_time")
     b = cleaning.clean_transactions(back).select("transaction_id", "amount", "event_time")
     assert sorted(a.collect(), key=str) == sorted(b.collect(), key=str)
+
+
+def test_gap_rows_are_moved_once(spark, mid_dir, capsys):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        features.transaction_gaps(jobs.clean(spark, mid_dir)).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # the rows once, and their slices three times: to be counted, chained and joined
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 4
