@@ -180,6 +180,20 @@ def test_text_dimensions_count_by_their_whole_value(spark):
     assert got.groupby("shard").site.nunique().max() <= 3 and len(got) == 801
 
 
+def test_words_are_encoded_once_whatever_marks_follow():
+    with open(TOKENIZER, encoding="utf-8") as file:
+        words = packing.WordTokenizer(file.read())
+    plain = words.encoder
+    parts = ["a", "Bc", "é", "É", "İ", "e\u0301", "1", "²", "<|endoftext|>", "<|", "|>", ">", "'s", "'", "—", "!", "#", ",", ".", " ", "\n"]
+    pick = random.Random(5)
+    texts = ["".join(pick.choices(parts, k=pick.randint(1, 9))) for _ in range(5000)]
+    got = words.encode([t.encode() for t in texts])
+    assert [np.frombuffer(x, "<u4").tolist() for x in got] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
+    words.encode([b"bridge stone!! old###"])
+    words.encoder = words.encode_word = None  # nothing is left to encode
+    assert words.encode([b"bridge!! stone### Bridge"]) == [b"".join(words.known[w] for w in (b"bridge", b"!!", b"stone", b"###", b"bridge"))]
+
+
 def test_packing_round_trip(docs, rows, nothing):
     from tokenizers import Tokenizer
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from struct import pack as pack_ids
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ ISLANDS, EPOCHS = 3, 2
 POPULATION, GENERATIONS = 4, 12
 WELL_FILLED = 0.995
 KNOWN_WORDS = 700_000
+MARKS = b"!\"#$%&'()*+,-./:;<=?@[\\]^_`{|}~"  # without the > that ends the name of a special token
 _tokenizers: dict = {}
 
 
@@ -34,6 +36,7 @@ class WordTokenizer:
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.encoder = Tokenizer.from_str(definition)
+        self.encode_word = self.encoder.model.tokenize
         self.known: dict[bytes, bytes] = {}
         vocabulary = self.encoder.get_vocab()
         self.final = np.zeros(max(vocabulary.values()) + 1, dtype=bool)  # ids that end a word
@@ -55,27 +58,36 @@ class WordTokenizer:
             self.known.update(zip(words, (ids[x:y] for x, y in zip(cuts, cuts[1:], strict=False)), strict=True))
 
     def _learn(self, words: set[bytes]) -> None:
-        if len(self.known) + len(words) > KNOWN_WORDS:
-            self.known.clear()
-        # a lone mark after an ASCII letter or digit is a token of its own
-        ends = {w for w in words if w[-1:] in (b",", b".") and w[-2:-1].isalnum()}
-        plain = [*((words - ends) | {w[:-1] for w in ends} | {b",", b"."}) - self.known.keys()]
-        single = [w for w in plain if w.isalpha() or w.decode("utf-8", "replace").isalpha()]
+        # marks at the end of a word, after a letter or digit, are a token run of their own
+        cut = {w: len(head) for w in words if len(head := w.rstrip(MARKS)) < len(w)
+               and (head[-1:].isalnum() or head[-4:].decode("utf-8", "replace").lower()[-1:].isalnum())}
+        parts = {w[:n] for w, n in cut.items()} | {w[n:] for w, n in cut.items()}
+        other = set()
+        for word in (words.difference(cut) | parts).difference(self.known):
+            if word.isalpha() and word.islower():  # only ASCII letters: the tokenizer's model alone is enough
+                ids = [token.id for token in self.encode_word(word.decode())]
+                self.known[word] = pack_ids(f"<{len(ids)}I", *ids)
+            else:
+                other.add(word)
+        single = [w for w in other if w.decode("utf-8", "replace").isalpha()]
         for i in range(0, len(single), 5000):
             self._learn_letters(single[i:i + 5000])
-        self._learn_each([w for w in plain if w not in self.known])
-        for word in ends:
-            self.known[word] = self.known[word[:-1]] + self.known[word[-1:]]
+        if rest := other.difference(self.known):
+            self._learn_each([*rest])
+        for word, n in cut.items():
+            self.known[word] = self.known[word[:n]] + self.known[word[n:]]
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit numbers."""
         # lower-casing first finds more known words; a special token's name must keep its case
         split = [(x if b"<|" in x else x.lower()).split() for x in texts]
         words = set().union(*split)
-        if missing := words - self.known.keys():
+        missing = words.difference(self.known)  # looks each word up; with known.keys() it would walk through all known ones
+        if len(self.known) + len(missing) > KNOWN_WORDS:
+            self.known.clear()
+            missing = words
+        if missing:
             self._learn(missing)
-            if not words <= self.known.keys():
-                self._learn(words - self.known.keys())
         known = self.known
         return [b"".join([known[w] for w in x]) for x in split]
 
