@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from txnscore.llm.phrases import collocations, phrase_counts, unbranched_paths
 
@@ -75,3 +76,18 @@ def test_paths_follow_fixed_phrases(spark):
     got = {r.phrase: r.path for r in unbranched_paths(counts).collect()}
     assert got == {**dict.fromkeys(["the old stone", "old stone bridge"], "the old stone bridge"),
                    **dict.fromkeys(["stone bridge of", "bridge of northern", "of northern kaveld"], "stone bridge of northern kaveld")}
+
+
+def test_each_task_merges_one_shard(spark, documents, monkeypatch):
+    seen = []
+    frame = type(documents)
+    merge = frame.mapInArrow
+
+    def watched(self, run, schema, *more):
+        if "grams" in self.columns:
+            seen.extend(r.n for r in self.groupBy(F.spark_partition_id()).agg(F.count_distinct("shard").alias("n")).collect())
+        return merge(self, run, schema, *more)
+
+    monkeypatch.setattr(frame, "mapInArrow", watched)
+    phrase_counts(documents)
+    assert len(seen) > 8 and set(seen) == {1}

@@ -171,7 +171,8 @@ def phrase_counts(documents: DataFrame, words: int = 3, min_count: int = 10) ->
     shard_bits = max(SPREAD_BITS, (size // SHARD_BYTES).bit_length())
     graphs = source.mapInArrow(partial(_local_graphs, words=words, shard_bits=shard_bits),
                                "shard long, lang string, grams binary, sizes binary, counts binary")
-    merged = (graphs.repartition("shard").sortWithinPartitions("shard", "lang")
+    # one shard a task: by hash, many shards could meet in one and fill its memory
+    merged = (graphs.repartitionById(1 << shard_bits, F.col("shard").cast("int")).sortWithinPartitions("lang")
               .mapInArrow(partial(_flows, words=words, min_count=min_count), "lang string, words int, phrase string, n long"))
     return merged.groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= min_count) | (F.col("words") == 0))
 
