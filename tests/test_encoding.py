@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from txnscore.operators import encoding, imputation
@@ -133,3 +135,16 @@ def test_target_encode(spark):
     w = 1 / (1 + math.exp(-(2 - 20) / 10))
     assert got[("product_category", "a")].encoding == pytest.approx(w * 0.5 + (1 - w) * prior)
     assert got[("channel_id", "missing")].n == 1
+
+
+def test_distances_to_sampled_donors_need_little_memory():
+    rng = np.random.default_rng(3)
+    donors = pd.DataFrame(rng.random((10_000, 2)), columns=["a", "b"]).assign(customer_id=[f"d{i}" for i in range(10_000)])
+    asking = pd.DataFrame({"_rid": range(3000), "customer_id": [f"q{i}" for i in range(3000)], "a": rng.random(3000), "b": np.nan})
+    tracemalloc.start()
+    found = pd.concat(imputation._sampled_candidates([asking], donors, ["a", "b"], "customer_id", 1))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    nearest = np.abs(asking["a"].to_numpy()[:, None] - donors["a"].to_numpy()).argmin(axis=1)
+    assert found["_donor"].tolist() == [f"d{i}" for i in nearest]
+    assert peak < 300 << 20  # one number for each pair would take 240 MB, and several are needed
