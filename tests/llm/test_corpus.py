@@ -9,8 +9,8 @@ import re
 import numpy as np
 import pytest
 
-from txnscore.llm import (contamination, documents, hosts, lines, neighbours, packing, personal, repeats,
-                          sharding, toxicity)
+from txnscore.llm import (contamination, documents, filters, hosts, lines, neighbours, packing, personal,
+                          repeats, sharding, toxicity)
 
 WORDS = [a + b + c for a in ("ka", "lo", "mi", "ter", "su") for b in ("ne", "ra", "po", "vi") for c in ("n", "st", "l", "de")]
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), packing.TOKENIZER)
@@ -87,6 +87,14 @@ def test_line_removal_tells_texts_with_one_id_apart_and_keeps_columns(spark):
     assert sorted(map(tuple, got.collect())) == [(1, line, 77, 1, 0), (2, "own line of the long text", 77, 3, 2), (2, "short", 77, 1, 0)]
 
 
+def test_only_keys_that_repeat_over_all_tasks_are_found(spark):
+    keys = [5, 6, 7, 1 << 40, -3, 5, 1 << 33, 1 << 40, -3, -3, 1 << 32]
+    frame = spark.createDataFrame([(k,) for k in keys], "key long").repartition(4)
+    got = filters.repeated_keys(frame, lambda batches: (b.column(0).to_numpy() for b in batches))
+    assert sorted(r.key for r in got.collect()) == [0, 5, (1 << 32) - 3]
+    assert filters.repeated_keys(frame.limit(0), lambda batches: (b.column(0).to_numpy() for b in batches)).count() == 0
+
+
 def test_short_lines_changed_in_the_middle_match_all_pairs(spark):
     made, pick = [], random.Random(21)
     for i in range(60):
